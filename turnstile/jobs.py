@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.operators import rollups
 from turnstile.plans import reports
+from turnstile.sources import delivery
 from turnstile.sources.parquet import read_star, read_table
 
 
@@ -49,3 +50,39 @@ def station_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 def period_rollup(spark: SparkSession, base: str) -> DataFrame:
     return rollups.period_rollup(read_table(spark, base, "fact_passenger_entry_exit"))
+
+
+def _landing(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "landing_lines")
+
+
+def load_dim_date(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.load_table(_landing(spark, base), "dim_date").rows
+
+
+def load_dim_lines(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.load_table(_landing(spark, base), "dim_lines").rows
+
+
+def load_dim_networks(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.load_table(_landing(spark, base), "dim_networks").rows
+
+
+def load_dim_stations(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.load_table(_landing(spark, base), "dim_stations").rows
+
+
+def load_fact_passenger_entry_exit(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.load_table(_landing(spark, base), "fact_passenger_entry_exit").rows
+
+
+def load_fact_station_lines(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.load_table(_landing(spark, base), "fact_station_lines").rows
+
+
+def csv_star_load(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.load_summary(_landing(spark, base))
+
+
+def csv_width_check(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.width_check(_landing(spark, base))
