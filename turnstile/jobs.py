@@ -10,11 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnstile import publish, workspace
 from turnstile.operators import rollups
 from turnstile.plans import reports
 from turnstile.sources import delivery
 from turnstile.sources.parquet import read_star, read_table
 
+# Database the catalog job registers the gold tables in.
+GOLD_DATABASE = "ridership_gold"
+
+# What the publishing jobs return, over the six star tables registered under
+# their names: the folder written twice holds the busiest stations once, and
+# the refreshes hold each report's rows.
+PARQUET_OVERWRITE_SQL = reports.BUSIEST_STATIONS_SQL
+GOLD_REFRESH_SQL = reports.GOLD_REFRESH_SQL
+CATALOG_TABLE_SQL = reports.row_count_sql(reports.GOLD_SQL, GOLD_DATABASE)
+
 
 def busiest_stations(spark: SparkSession, base: str) -> DataFrame:
     return reports.busiest_stations(read_star(spark, base))
@@ -86,3 +97,39 @@ def csv_star_load(spark: SparkSession, base: str) -> DataFrame:
 
 def csv_width_check(spark: SparkSession, base: str) -> DataFrame:
     return delivery.width_check(_landing(spark, base))
+
+
+def gold_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The seven gold tables refreshed from the Parquet star into a fresh folder."""
+    output = workspace.new_work_dir(spark, "gold")
+    return publish.gold_refresh(read_star(spark, base), output)
+
+
+def csv_gold_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The seven gold tables refreshed from the raw CSV delivery into a fresh folder."""
+    output = workspace.new_work_dir(spark, "csv-gold")
+    return publish.csv_gold_refresh(_landing(spark, base), output)
+
+
+def parquet_overwrite(spark: SparkSession, base: str) -> DataFrame:
+    """The busiest stations written twice to one folder, then read back."""
+    folder = workspace.new_work_dir(spark, "busiest-stations")
+    report = reports.busiest_stations(read_star(spark, base))
+    publish.save_gold_table(report, folder)
+    publish.save_gold_table(report, folder)
+    return spark.read.parquet(folder)
+
+
+def catalog_table(spark: SparkSession, base: str, database: str = GOLD_DATABASE) -> DataFrame:
+    """The gold tables registered in ``database`` and counted by name.
+
+    The current database is restored afterwards; the result reads the tables
+    through their qualified names.
+    """
+    previous = spark.catalog.currentDatabase()
+    output = workspace.new_work_dir(spark, "catalog-gold")
+    try:
+        publish.gold_refresh(read_star(spark, base), output, database)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+    return publish.registered_counts(spark, database)

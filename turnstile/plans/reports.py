@@ -260,3 +260,27 @@ SELECT date_id,
 FROM fact_passenger_entry_exit
 GROUP BY date_id
 """
+
+
+def row_count_sql(statements: dict[str, str], database: str | None = None) -> str:
+    """One row per statement: its name as table_name and its row count as
+    num_rows, led by a database column when ``database`` is given."""
+    lead = f"'{database}' AS database, " if database else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT {lead}'{name}' AS table_name, COUNT(*) AS num_rows FROM ({sql.strip()}) AS report"
+        for name, sql in statements.items())
+
+
+# Gold table name -> the SQL of its report.
+GOLD_SQL: dict[str, str] = {
+    "gold_busiest_stations": BUSIEST_STATIONS_SQL,
+    "gold_passengers_by_year": PASSENGERS_BY_YEAR_SQL,
+    "gold_passengers_by_line": PASSENGERS_BY_LINE_SQL,
+    "gold_passengers_by_network": PASSENGERS_BY_NETWORK_SQL,
+    "gold_interchange_stations": INTERCHANGE_STATIONS_SQL,
+    "gold_quarterly_trend": QUARTERLY_TREND_SQL,
+    "gold_night_tube_analysis": NIGHT_TUBE_ANALYSIS_SQL,
+}
+
+# Row counts a full refresh publishes: table_name, num_rows.
+GOLD_REFRESH_SQL = row_count_sql(GOLD_SQL)

@@ -252,3 +252,21 @@ def read_delivery_files(spark: SparkSession, base: str) -> DataFrame:
 def declared_schema(table: str) -> T.StructType:
     """The declared schema a loaded table of the delivery has."""
     return table_schema(table)
+
+
+def stage_delivery(landing: DataFrame, folder: str) -> LoadedStar:
+    """Parse a delivery once into ``folder`` and load the star from there.
+
+    The parsed lines are written as Parquet partitioned by table folder,
+    replacing what ``folder`` held. Each typed table then reads only its own
+    partition and struct column, and the quarantine reads the rejected lines,
+    so no report re-parses the text and a lost executor never re-reads the
+    delivery.
+    """
+    parse_delivery(landing).write.mode("overwrite").partitionBy("table_name").parquet(folder)
+    staged = landing.sparkSession.read.parquet(folder)
+    star = Star.from_tables({
+        t: staged.filter((F.col("table_name") == t) & F.col("reason").isNull()).select(f"{t}.*")
+        for t in STAR_TABLES})
+    quarantine = staged.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return LoadedStar(star, quarantine)
