@@ -151,3 +151,10 @@ def test_loaded_rows_are_not_reparsed_per_column(spark):
     landing = spark.read.parquet(f"{data_dir('odd')}/landing_lines.parquet")
     plan = delivery.load_table(landing, "dim_stations").rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_stored_parse_schema_matches_the_parse(spark, handmade):
+    parsed = delivery.parse_delivery(handmade)
+    stored = {f.name: f.dataType.simpleString() for f in delivery.stored_parse_schema().fields}
+    assert stored == {f.name: f.dataType.simpleString() for f in parsed.schema.fields}
+    assert list(stored)[-1] == "table_name"

@@ -15,6 +15,7 @@ never forces a rescan of the fact), and every report reads the small rollup.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,9 @@ from turnstile.sources.delivery import stage_delivery
 STAGED_DELIVERY = "delivery_lines"
 QUARANTINE_TABLE = "delivery_quarantine"
 
+# Reports written at once by a refresh.
+PUBLISH_PARALLELISM = 4
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -111,16 +115,24 @@ def _remove_folder(spark: SparkSession, folder: str) -> None:
 
 
 def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], output: str,
-                    database: str | None = None) -> dict[str, str]:
-    """Write each report to ``<output>/<table>`` in order, registering it when a
-    database is given. Returns table name -> folder."""
+                    database: str | None = None, parallelism: int = PUBLISH_PARALLELISM) -> dict[str, str]:
+    """Write each report to ``<output>/<table>``, registering it when a database
+    is given. Returns table name -> folder.
+
+    The reports are small and independent, so up to ``parallelism`` of them are
+    written at once as concurrent Spark jobs; registration follows in the
+    order of ``reports`` once every folder is written.
+    """
     if database:
         ensure_database(spark, database)
-    folders = {}
-    for table, df in reports.items():
-        folders[table] = save_gold_table(df, gold_folder(output, table))
-        if database:
-            register_table(spark, database, table, folders[table])
+    folders = {table: gold_folder(output, table) for table in reports}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        writes = [pool.submit(save_gold_table, df, folders[table]) for table, df in reports.items()]
+        for write in writes:
+            write.result()
+    if database:
+        for table, folder in folders.items():
+            register_table(spark, database, table, folder)
     return folders
 
 

@@ -37,6 +37,16 @@ LANDING_SCHEMA = T.StructType([
 
 QUARANTINE_COLUMNS = ("file_path", "line_no", "table_name", "line", "reason")
 
+
+def stored_parse_schema() -> T.StructType:
+    """Schema of parsed lines written partitioned by table folder: the columns of
+    :func:`parse_lines` with ``table_name``, the partition column, last."""
+    return T.StructType(
+        [T.StructField(name, T.StringType() if name != "line_no" else T.LongType(), True)
+         for name in ("file_path", "line_no", "line", "reason")]
+        + [T.StructField(t, table_schema(t), True) for t in STAR_TABLES]
+        + [T.StructField("table_name", T.StringType(), True)])
+
 UNKNOWN_FOLDER = "folder names no star table"
 HEADER = "header line"
 
@@ -264,7 +274,7 @@ def stage_delivery(landing: DataFrame, folder: str) -> LoadedStar:
     delivery.
     """
     parse_delivery(landing).write.mode("overwrite").partitionBy("table_name").parquet(folder)
-    staged = landing.sparkSession.read.parquet(folder)
+    staged = landing.sparkSession.read.schema(stored_parse_schema()).parquet(folder)
     star = Star.from_tables({
         t: staged.filter((F.col("table_name") == t) & F.col("reason").isNull()).select(f"{t}.*")
         for t in STAR_TABLES})

@@ -35,7 +35,9 @@ from turnstile import publish
 from turnstile.model import STAR_TABLES, Star
 from turnstile.operators.rollups import fact_rollups, split_rollups
 from turnstile.plans.reports import BUSIEST_STATIONS_K, GOLD_TABLES, INTERCHANGE_STATIONS_K, gold_reports
-from turnstile.sources.delivery import LANDING_SCHEMA, QUARANTINE_COLUMNS, parse_delivery
+from turnstile.sources.delivery import (
+    LANDING_SCHEMA, QUARANTINE_COLUMNS, parse_delivery, stored_parse_schema,
+)
 
 FACT = "fact_passenger_entry_exit"
 ROLLUP_KEYS = ("rollup", "station_id", "date_id")
@@ -73,17 +75,9 @@ def _fs_delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def parsed_schema(spark: SparkSession) -> T.StructType:
-    """Schema of the parsed lines as stored: table_name moves to the end as the
-    partition column."""
-    fields = parse_delivery(spark.createDataFrame([], LANDING_SCHEMA)).schema.fields
-    return T.StructType([f for f in fields if f.name != "table_name"]
-                        + [f for f in fields if f.name == "table_name"])
-
-
 def staged_lines(spark: SparkSession, state: str) -> DataFrame:
     """All parsed lines of the batches applied so far, with their batch_id."""
-    schema = T.StructType(parsed_schema(spark).fields + [T.StructField("batch_id", T.LongType())])
+    schema = T.StructType(stored_parse_schema().fields + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(schema).parquet(lines_folder(state))
 
 
@@ -123,7 +117,7 @@ class BatchApplier:
         spark = batch.sparkSession
         folder = f"{lines_folder(self.state)}/batch_id={batch_id}"
         parse_delivery(batch).write.mode("overwrite").partitionBy("table_name").parquet(folder)
-        parsed = spark.read.schema(parsed_schema(spark)).parquet(folder)
+        parsed = spark.read.schema(stored_parse_schema()).parquet(folder)
 
         facts = parsed.filter((F.col("table_name") == FACT) & F.col("reason").isNull()).select(f"{FACT}.*")
         previous = None
