@@ -16,7 +16,7 @@ from turnstile.model import BIGINT, DATE, FLAG, INT, TEXT, TIMESTAMP
 
 # One field: quoted sections and ordinary characters, starting at the line
 # start or right after a separating comma. An unterminated quote runs to the end.
-FIELD_PATTERN = r'(?<=^|,)(?:"[^"]*"|"[^"]*\z|[^,"])*'
+FIELD_PATTERN = r'(?<=^|,)(?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+'
 # A field wholly enclosed in quotes, with doubled quotes inside.
 QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"\z'
 
@@ -35,8 +35,13 @@ def strip_one_cr(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """The raw fields of a CSV line (quotes kept), as array<string>."""
-    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), F.lit(0))
+    """The raw fields of a CSV line (quotes kept), as array<string>.
+
+    Lines without quotes, nearly all of them, take a plain comma split; only
+    lines holding a quote go through the quote-aware pattern.
+    """
+    return (F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(FIELD_PATTERN), F.lit(0)))
+            .otherwise(F.split(text, ",", -1)))
 
 
 def field_count(text: Column) -> Column:
@@ -54,6 +59,7 @@ def field_value(raw: Column) -> Column:
     quoted = raw.rlike(QUOTED_FIELD_PATTERN)
     inner = F.regexp_replace(raw, r'^"|"\z', "")
     return (F.when(raw == "", F.lit(None).cast("string"))
+            .when(~raw.contains('"'), raw)
             .when(quoted, F.regexp_replace(inner, '""', '"'))
             .otherwise(raw))
 
@@ -75,7 +81,7 @@ def malformed_flags(fields: Column) -> Column:
 
 def trim_blanks(value: Column) -> Column:
     """The value without leading and trailing spaces and tabs."""
-    return F.regexp_replace(value, r"^[ \t]+|[ \t]+\z", "")
+    return F.btrim(value, F.lit(" \t"))
 
 
 def parse_integer(t: Column, spark_type: str = "bigint") -> Column:
