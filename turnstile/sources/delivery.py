@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,19 +116,37 @@ def parse_lines(lines: DataFrame, tables: Iterable[str] = STAR_TABLES) -> DataFr
     value is parsed once, and the reason is derived from the parsed values in
     a later projection, which keeps the generated code of each step small.
     """
-    tables = list(tables)
+    tables = tuple(tables)
+    columns = _parse_columns(tables, lines.sparkSession.sparkContext.applicationId)
     split = (lines
              .withColumn("_fields", csv_text.split_fields(F.col("text")))
-             .select("table_name", "file_path", "line_no", "line", "text",
-                     F.size("_fields").alias("_width"),
-                     csv_text.field_values(F.col("_fields")).alias("_values"),
-                     csv_text.malformed_flags(F.col("_fields")).alias("_malformed"))
+             .select(*columns.split)
              .withColumn("_trimmed", csv_text.trimmed_values(F.col("_values"))))
-    step1 = split.select(
-        "table_name", "file_path", "line_no", "line", "_width", "_values", "_malformed",
-        _header_key(F.col("text")).alias("_header_key"),
-        *[v for t in tables for v in _typed_values(t)],
-    )
+    return split.select(*columns.typed).select(*columns.final)
+
+
+@dataclass(frozen=True)
+class _ParseColumns:
+    split: tuple[Column, ...]
+    typed: tuple[Column, ...]
+    final: tuple[Column, ...]
+
+
+@lru_cache(maxsize=64)
+def _parse_columns(tables: tuple[str, ...], application_id: str) -> _ParseColumns:
+    """The projections of :func:`parse_lines`, built once per application.
+
+    The expressions hold a few thousand nodes, and building each node is a
+    call into the JVM; reusing the unresolved columns keeps planning a parse
+    (once per micro-batch in a stream) cheap.
+    """
+    split = ("table_name", "file_path", "line_no", "line", "text",
+             F.size("_fields").alias("_width"),
+             csv_text.field_values(F.col("_fields")).alias("_values"),
+             csv_text.malformed_flags(F.col("_fields")).alias("_malformed"))
+    typed = ("table_name", "file_path", "line_no", "line", "_width", "_values", "_malformed",
+             _header_key(F.col("text")).alias("_header_key"),
+             *[v for t in tables for v in _typed_values(t)])
 
     reason = F.when(~F.col("table_name").isin(*STAR_TABLES) | F.col("table_name").isNull(),
                     F.lit(UNKNOWN_FOLDER))
@@ -145,8 +164,10 @@ def parse_lines(lines: DataFrame, tables: Iterable[str] = STAR_TABLES) -> DataFr
                                         F.col("_width")))
                   .when(is_table & bad.isNotNull(),
                         F.concat(F.lit("value does not parse: "), bad)))
-    return step1.select("table_name", "file_path", "line_no", "line",
-                        reason.alias("reason"), *rows)
+    final = ("table_name", "file_path", "line_no", "line", reason.alias("reason"), *rows)
+    return _ParseColumns(tuple(F.col(c) if isinstance(c, str) else c for c in split),
+                         tuple(F.col(c) if isinstance(c, str) else c for c in typed),
+                         tuple(F.col(c) if isinstance(c, str) else c for c in final))
 
 
 def parse_delivery(landing: DataFrame, tables: Iterable[str] = STAR_TABLES) -> DataFrame:
