@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_rows
 from turnstile import jobs
+from turnstile.model import STAR_TABLES, Star
 from turnstile.plans import reports
+from turnstile.sources.parquet import read_star
 
 CASES = {
     "busiest_stations": (jobs.busiest_stations, reports.BUSIEST_STATIONS_SQL),
@@ -52,3 +56,15 @@ def test_top_k_limits_take_effect(spark):
     base = data_dir("sf0.1")
     assert jobs.busiest_stations(spark, base).count() == 10
     assert jobs.interchange_stations(spark, base).count() == 15
+
+
+@pytest.mark.parametrize("emptied", list(STAR_TABLES))
+def test_reports_read_only_their_declared_inputs(spark, emptied):
+    star = read_star(spark, data_dir("odd"))
+    full = {t: Counter(map(tuple, df.collect())) for t, df in reports.gold_reports(star).items()}
+    tables = star.tables()
+    tables[emptied] = tables[emptied].limit(0)
+    cut = {t: Counter(map(tuple, df.collect()))
+           for t, df in reports.gold_reports(Star.from_tables(tables)).items()}
+    changed = {t for t in reports.GOLD_TABLES if full[t] != cut[t]}
+    assert changed == set(reports.affected_gold_tables({emptied}))

@@ -161,6 +161,23 @@ GOLD_REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 GOLD_TABLES: tuple[str, ...] = tuple(GOLD_REPORTS)
 
+# Star tables each gold table reads. A gold table stays current while none of
+# its inputs receives rows, which lets an incremental refresh skip it.
+GOLD_INPUTS: dict[str, frozenset[str]] = {
+    "gold_busiest_stations": frozenset({"fact_passenger_entry_exit", "dim_stations"}),
+    "gold_passengers_by_year": frozenset({"fact_passenger_entry_exit", "dim_date"}),
+    "gold_passengers_by_line": frozenset({"fact_passenger_entry_exit", "fact_station_lines", "dim_lines"}),
+    "gold_passengers_by_network": frozenset({"fact_passenger_entry_exit", "dim_stations", "dim_networks"}),
+    "gold_interchange_stations": frozenset({"fact_station_lines", "dim_stations"}),
+    "gold_quarterly_trend": frozenset({"fact_passenger_entry_exit", "dim_date"}),
+    "gold_night_tube_analysis": frozenset({"fact_passenger_entry_exit", "dim_stations"}),
+}
+
+
+def affected_gold_tables(changed: set[str] | frozenset[str]) -> tuple[str, ...]:
+    """The gold tables, in publication order, that read any of the ``changed`` star tables."""
+    return tuple(t for t in GOLD_TABLES if GOLD_INPUTS[t] & set(changed))
+
 
 def gold_reports(star: Star, station_totals: DataFrame | None = None,
                  period_totals: DataFrame | None = None,

@@ -12,9 +12,11 @@ micro-batch goes through ``foreachBatch``:
    ``<id>`` is version ``<id> - 1`` plus this batch's rollups, re-aggregated.
    The rollups hold one row per station and per period, so a batch costs what
    its own lines and the rollups cost, never a rescan of earlier facts.
-3. The seven gold tables are recomputed from the current rollups and all
-   dimension and membership rows seen so far, and each folder is replaced.
-   Dimension lines that arrive after their facts therefore still apply.
+3. Each gold table that reads a star table the batch delivered lines for is
+   recomputed from the current rollups and all dimension and membership rows
+   seen so far, and its folder is replaced; the others are current already
+   and left alone (all seven are written by the first batch). Dimension
+   lines that arrive after their facts therefore still apply.
 
 Every write of batch ``<id>`` replaces a folder that only batch ``<id>``
 writes, and version ``<id>`` depends only on version ``<id> - 1`` and the
@@ -26,6 +28,8 @@ lines repeated in the input count as often as they appear.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +38,9 @@ from pyspark.sql.streaming import StreamingQuery
 from turnstile import publish
 from turnstile.model import STAR_TABLES, Star
 from turnstile.operators.rollups import fact_rollups, split_rollups
-from turnstile.plans.reports import BUSIEST_STATIONS_K, GOLD_TABLES, INTERCHANGE_STATIONS_K, gold_reports
+from turnstile.plans.reports import (
+    BUSIEST_STATIONS_K, GOLD_TABLES, INTERCHANGE_STATIONS_K, affected_gold_tables, gold_reports,
+)
 from turnstile.sources.delivery import (
     LANDING_SCHEMA, QUARANTINE_COLUMNS, parse_delivery, stored_parse_schema,
 )
@@ -75,6 +81,21 @@ def _fs_delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def delivered_tables(spark: SparkSession, batch_folder: str) -> set[str]:
+    """Star tables with a ``table_name=`` folder among a batch's parsed lines.
+
+    Read from the folder listing, so it costs no Spark job. A table whose
+    lines were all rejected still counts, which at worst republishes a gold
+    table unchanged.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{batch_folder}/table_name=*")
+    statuses = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = {unquote(st.getPath().getName().split("=", 1)[1])
+             for st in (statuses or []) if st.isDirectory()}
+    return names & set(STAR_TABLES)
+
+
 def staged_lines(spark: SparkSession, state: str) -> DataFrame:
     """All parsed lines of the batches applied so far, with their batch_id."""
     schema = T.StructType(stored_parse_schema().fields + [T.StructField("batch_id", T.LongType())])
@@ -130,10 +151,20 @@ class BatchApplier:
         _add_rollups(previous, fact_rollups(facts)).write.mode("overwrite").parquet(current)
         self.written_versions.append(batch_id)
 
-        station_totals, period_totals = split_rollups(spark.read.parquet(current))
-        reports = gold_reports(staged_star(spark, self.state), station_totals, period_totals,
-                               self.busiest_k, self.interchange_k)
-        publish.publish_reports(spark, reports, self.output, self.database)
+        changed = delivered_tables(spark, folder)
+        stale = [t for t in GOLD_TABLES
+                 if t in affected_gold_tables(changed)
+                 or not _fs_exists(spark, f"{publish.gold_folder(self.output, t)}/_SUCCESS")]
+        if stale:
+            station_totals, period_totals = split_rollups(spark.read.parquet(current))
+            reports = gold_reports(staged_star(spark, self.state), station_totals, period_totals,
+                                   self.busiest_k, self.interchange_k)
+            publish.publish_reports(spark, {t: reports[t] for t in stale}, self.output, self.database)
+        if self.database:
+            for table in GOLD_TABLES:
+                if table not in stale:
+                    publish.register_table(spark, self.database, table,
+                                           publish.gold_folder(self.output, table))
 
         # Versions this run wrote and no later batch reads any more.
         for old in [v for v in self.written_versions if v < batch_id - 1]:
