@@ -31,8 +31,8 @@ from turnstile.sources.delivery import stage_delivery
 STAGED_DELIVERY = "delivery_lines"
 QUARANTINE_TABLE = "delivery_quarantine"
 
-# Reports written at once by a refresh.
-PUBLISH_PARALLELISM = 4
+# Reports written at once by a refresh: all seven, as each is a small job.
+PUBLISH_PARALLELISM = 7
 
 
 def _quote(name: str) -> str:
