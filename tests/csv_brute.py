@@ -131,3 +131,27 @@ def load_line(table: str, line: str):
 def width_of(line: str) -> int | None:
     text = line[:-1] if line.endswith("\r") else line
     return None if text == "" else len(split(text))
+
+
+def reject_reason(table: str, line: str) -> str | None:
+    """Why a delivered line of a star table is rejected, None when it loads or is skipped.
+
+    A line equal to the table's column names (ignoring case, blanks and
+    quotes) is a header; then the field count is checked, then the first
+    column whose value does not parse is named.
+    """
+    text = line[:-1] if line.endswith("\r") else line
+    if text == "":
+        return None
+    names = [name for name, _ in TABLE_COLUMNS[table]]
+    key = "".join(ch for ch in text.lower() if ch not in ' \t"')
+    if key == ",".join(names):
+        return "header line"
+    fields = split(text)
+    if len(fields) != len(names):
+        return f"wrong field count: expected {len(names)}, found {len(fields)}"
+    lenient = LENIENT_COLUMNS.get(table, frozenset())
+    for raw, (name, kind) in zip(fields, TABLE_COLUMNS[table]):
+        if name not in lenient and typed(unquote(raw), kind) is BAD:
+            return f"value does not parse: {name}"
+    return None

@@ -158,3 +158,38 @@ def test_stored_parse_schema_matches_the_parse(spark, handmade):
     stored = {f.name: f.dataType.simpleString() for f in delivery.stored_parse_schema().fields}
     assert stored == {f.name: f.dataType.simpleString() for f in parsed.schema.fields}
     assert list(stored)[-1] == "table_name"
+
+
+def _expected_quarantine_summary(lines):
+    groups = {}
+    for path, line_no, line in lines:
+        folder = path.split("/", 1)[0] if "/" in path else None
+        if folder in STAR_TABLES:
+            reason = csv_brute.reject_reason(folder, line)
+        else:
+            text = line[:-1] if line.endswith("\r") else line
+            reason = delivery.UNKNOWN_FOLDER if text != "" else None
+        if reason is None:
+            continue
+        count, first = groups.get((folder, reason), (0, None))
+        groups[(folder, reason)] = (count + 1, min(first, (path, line_no)) if first else (path, line_no))
+    return Counter((t, r, n, p, ln) for (t, r), (n, (p, ln)) in groups.items())
+
+
+def test_handmade_quarantine_summary(spark, handmade):
+    got = delivery.quarantine_summary(handmade)
+    assert got.dtypes == [("table_name", "string"), ("reason", "string"), ("num_lines", "bigint"),
+                          ("first_file_path", "string"), ("first_line_no", "bigint")]
+    assert Counter(tuple(r) for r in got.collect()) == _expected_quarantine_summary(HANDMADE)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_quarantine_summary_equals_brute_force(spark, folder):
+    landing = spark.read.parquet(f"{data_dir(folder)}/landing_lines.parquet")
+    got = jobs.quarantine_summary(spark, data_dir(folder))
+    assert Counter(tuple(r) for r in got.collect()) == _expected_quarantine_summary(_local_lines(landing))
+
+
+def test_handmade_width_check_equals_brute_force(spark, handmade):
+    want = Counter(w for t in STAR_TABLES for w in _expected(HANDMADE, t)[2])
+    assert Counter(tuple(r) for r in delivery.width_check(handmade).collect()) == want

@@ -99,6 +99,10 @@ def csv_width_check(spark: SparkSession, base: str) -> DataFrame:
     return delivery.width_check(_landing(spark, base))
 
 
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.quarantine_summary(_landing(spark, base))
+
+
 def gold_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The seven gold tables refreshed from the Parquet star into a fresh folder."""
     output = workspace.new_work_dir(spark, "gold")

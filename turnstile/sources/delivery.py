@@ -261,6 +261,26 @@ def width_check(landing: DataFrame) -> DataFrame:
     return checked.filter(F.col("expected_fields") != F.col("actual_fields"))
 
 
+def quarantine_summary(landing: DataFrame) -> DataFrame:
+    """Rejected lines of a delivery per table folder and reason, the data-quality
+    view of a load.
+
+    Each row gives how many lines were rejected for one reason and the first of
+    them (smallest path, then line number), so a delivery problem can be
+    counted and looked up. Lines of folders that name no star table form their
+    own rows. The counts are partial aggregates before the shuffle, so one
+    reason holding most of the rejected lines stays one small group.
+    Columns: table_name, reason, num_lines, first_file_path, first_line_no.
+    """
+    rejected = rejected_lines(parse_delivery(landing))
+    grouped = rejected.groupBy("table_name", "reason").agg(
+        F.count(F.lit(1)).alias("num_lines"),
+        F.min(F.struct("file_path", "line_no")).alias("_first"))
+    return grouped.select("table_name", "reason", "num_lines",
+                          F.col("_first.file_path").alias("first_file_path"),
+                          F.col("_first.line_no").alias("first_line_no"))
+
+
 def read_delivery_files(spark: SparkSession, base: str) -> DataFrame:
     """The lines of a delivery stored as files ``<base>/<table>/<file>``.
 
