@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -193,3 +194,27 @@ def test_quarantine_summary_equals_brute_force(spark, folder):
 def test_handmade_width_check_equals_brute_force(spark, handmade):
     want = Counter(w for t in STAR_TABLES for w in _expected(HANDMADE, t)[2])
     assert Counter(tuple(r) for r in delivery.width_check(handmade).collect()) == want
+
+
+def _random_lines(seed: int, count: int):
+    """Made-up lines over a small alphabet rich in commas, quotes and blanks."""
+    rng = random.Random(seed)
+    pieces = ["1", "-7", "x", " ", "\t", ",", ",", '"', '""', "2020-01-01 00:00:00", "TRUE", "\r", "é"]
+    return [(f"{rng.choice(['dim_networks', 'dim_lines'])}/r.csv", i,
+             "".join(rng.choice(pieces) for _ in range(rng.randint(0, 14))))
+            for i in range(count)]
+
+
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_random_lines_equal_brute_force(spark, seed):
+    lines = _random_lines(seed, 3000)
+    landing = spark.createDataFrame(lines, delivery.LANDING_SCHEMA)
+    for table in ("dim_networks", "dim_lines"):
+        rows, rejected, widths = _expected(lines, table)
+        loaded = delivery.load_table(landing, table)
+        assert Counter(tuple(r) for r in loaded.rows.collect()) == Counter(rows), table
+        assert loaded.quarantine.count() == rejected, table
+    want_widths = Counter(w for t in ("dim_networks", "dim_lines") for w in _expected(lines, t)[2])
+    assert Counter(tuple(r) for r in delivery.width_check(landing).collect()) == want_widths
+    got = delivery.quarantine_summary(landing)
+    assert Counter(tuple(r) for r in got.collect()) == _expected_quarantine_summary(lines)

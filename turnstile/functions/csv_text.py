@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from turnstile.model import BIGINT, DATE, FLAG, INT, TEXT, TIMESTAMP
 
-# One field (group 1): quoted sections and ordinary characters, after the line
-# start or a separating comma, which the match consumes. An unterminated quote
-# runs to the end, and a comma it holds starts no field.
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)'
+# One field (group 1) of a line with a comma put in front: the comma before
+# the field, consumed by the match (so no match is empty), then quoted
+# sections and ordinary characters. An unterminated quote runs to the end,
+# and a comma it holds starts no field.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)'
 # A field wholly enclosed in quotes, with doubled quotes inside.
 QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"\z'
 
@@ -41,8 +42,8 @@ def split_fields(text: Column) -> Column:
     Lines without quotes, nearly all of them, take a plain comma split; only
     lines holding a quote go through the quote-aware pattern.
     """
-    return (F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(FIELD_PATTERN), F.lit(1)))
-            .otherwise(F.split(text, ",", -1)))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def field_count(text: Column) -> Column:
