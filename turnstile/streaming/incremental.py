@@ -12,15 +12,19 @@ micro-batch goes through ``foreachBatch``:
    ``<id>`` is version ``<id> - 1`` plus this batch's rollups, re-aggregated.
    The rollups hold one row per station and per period, so a batch costs what
    its own lines and the rollups cost, never a rescan of earlier facts.
-3. Each gold table that reads a star table the batch delivered lines for is
+3. The dimension and membership rows are kept as running versions as well:
+   a batch that delivered such lines writes version ``<id>``, the newest
+   earlier version plus its own loaded rows; other batches reuse that
+   version. Reports therefore read one folder, not every batch's lines.
+4. Each gold table that reads a star table the batch delivered lines for is
    recomputed from the current rollups and all dimension and membership rows
    seen so far, and its folder is replaced; the others are current already
    and left alone (all seven are written by the first batch). Dimension
    lines that arrive after their facts therefore still apply.
 
 Every write of batch ``<id>`` replaces a folder that only batch ``<id>``
-writes, and version ``<id>`` depends only on version ``<id> - 1`` and the
-batch's lines, which the source replays unchanged after a failure. So a batch
+writes, and its versions depend only on earlier versions, which are kept
+until a later batch has started, and on the batch's lines, which the source replays unchanged after a failure. So a batch
 that is run again after a stop (the checkpoint had not recorded it as done)
 gives the same result, and each delivered line counts exactly once, while
 lines repeated in the input count as often as they appear.
@@ -28,6 +32,7 @@ lines repeated in the input count as often as they appear.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +41,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from turnstile import publish
-from turnstile.model import STAR_TABLES, Star
+from turnstile.model import STAR_TABLES, Star, table_schema
 from turnstile.operators.rollups import fact_rollups, split_rollups
 from turnstile.plans.reports import (
     BUSIEST_STATIONS_K, GOLD_TABLES, INTERCHANGE_STATIONS_K, affected_gold_tables, gold_reports,
@@ -46,6 +51,7 @@ from turnstile.sources.delivery import (
 )
 
 FACT = "fact_passenger_entry_exit"
+DIMENSION_TABLES = tuple(t for t in STAR_TABLES if t != FACT)
 ROLLUP_KEYS = ("rollup", "station_id", "date_id")
 
 
@@ -57,6 +63,11 @@ def rollup_folder(state: str, batch_id: int) -> str:
     return f"{state.rstrip('/')}/rollups/v={batch_id}"
 
 
+def dimensions_folder(state: str, batch_id: int | None = None) -> str:
+    parent = f"{state.rstrip('/')}/dimensions"
+    return parent if batch_id is None else f"{parent}/v={batch_id}"
+
+
 def checkpoint_folder(state: str) -> str:
     return f"{state.rstrip('/')}/checkpoint"
 
@@ -96,6 +107,34 @@ def delivered_tables(spark: SparkSession, batch_folder: str) -> set[str]:
     return names & set(STAR_TABLES)
 
 
+def _dimension_schema() -> T.StructType:
+    """Stored dimension rows: one struct column per non-fact star table, and table_name."""
+    return T.StructType([f for f in stored_parse_schema().fields
+                         if f.name in DIMENSION_TABLES or f.name == "table_name"])
+
+
+def _latest_dimensions(spark: SparkSession, state: str, before: int) -> int | None:
+    """The newest complete dimension version written by a batch before ``before``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{dimensions_folder(state)}/v=*/_SUCCESS")
+    statuses = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    versions = [int(st.getPath().getParent().getName()[2:]) for st in (statuses or [])]
+    earlier = [v for v in versions if v < before]
+    return max(earlier) if earlier else None
+
+
+def dimension_star(spark: SparkSession, state: str, version: int) -> Star:
+    """The dimension and membership rows of a dimension version, with an empty fact.
+
+    The fact is left empty because the reports of a batch read it only
+    through the running rollups.
+    """
+    dims = spark.read.schema(_dimension_schema()).parquet(dimensions_folder(state, version))
+    tables = {t: dims.filter(F.col("table_name") == t).select(f"{t}.*") for t in DIMENSION_TABLES}
+    tables[FACT] = spark.createDataFrame([], table_schema(FACT))
+    return Star.from_tables(tables)
+
+
 def staged_lines(spark: SparkSession, state: str) -> DataFrame:
     """All parsed lines of the batches applied so far, with their batch_id."""
     schema = T.StructType(stored_parse_schema().fields + [T.StructField("batch_id", T.LongType())])
@@ -133,6 +172,7 @@ class BatchApplier:
         self.state, self.output, self.database = state, output, database
         self.busiest_k, self.interchange_k = busiest_k, interchange_k
         self.written_versions: list[int] = []
+        self.written_dimensions: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -140,25 +180,20 @@ class BatchApplier:
         parse_delivery(batch).write.mode("overwrite").partitionBy("table_name").parquet(folder)
         parsed = spark.read.schema(stored_parse_schema()).parquet(folder)
 
-        facts = parsed.filter((F.col("table_name") == FACT) & F.col("reason").isNull()).select(f"{FACT}.*")
-        previous = None
-        if batch_id > 0:
-            prior = rollup_folder(self.state, batch_id - 1)
-            if not _fs_exists(spark, f"{prior}/_SUCCESS"):
-                raise RuntimeError(f"rollups of batch {batch_id - 1} missing under {self.state}")
-            previous = spark.read.parquet(prior)
-        current = rollup_folder(self.state, batch_id)
-        _add_rollups(previous, fact_rollups(facts)).write.mode("overwrite").parquet(current)
-        self.written_versions.append(batch_id)
-
         changed = delivered_tables(spark, folder)
+        # The rollups and the dimension version are independent writes: run them at once.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            rollups = pool.submit(self._write_rollups, parsed, batch_id)
+            dimensions = pool.submit(self._current_dimensions, parsed, changed, batch_id)
+            current = rollups.result()
+            dims, prior = dimensions.result()
         stale = [t for t in GOLD_TABLES
                  if t in affected_gold_tables(changed)
                  or not _fs_exists(spark, f"{publish.gold_folder(self.output, t)}/_SUCCESS")]
         if stale:
             station_totals, period_totals = split_rollups(spark.read.parquet(current))
-            reports = gold_reports(staged_star(spark, self.state), station_totals, period_totals,
-                                   self.busiest_k, self.interchange_k)
+            reports = gold_reports(dimension_star(spark, self.state, dims), station_totals,
+                                   period_totals, self.busiest_k, self.interchange_k)
             publish.publish_reports(spark, {t: reports[t] for t in stale}, self.output, self.database)
         if self.database:
             for table in GOLD_TABLES:
@@ -170,6 +205,49 @@ class BatchApplier:
         for old in [v for v in self.written_versions if v < batch_id - 1]:
             _fs_delete(spark, rollup_folder(self.state, old))
             self.written_versions.remove(old)
+        # A replay of this batch reads ``prior`` again; older versions are done with.
+        for old in [v for v in self.written_dimensions if prior is not None and v < prior]:
+            _fs_delete(spark, dimensions_folder(self.state, old))
+            self.written_dimensions.remove(old)
+
+    def _write_rollups(self, parsed: DataFrame, batch_id: int) -> str:
+        """Write rollup version ``batch_id``: version ``batch_id - 1`` plus the batch's facts."""
+        spark = parsed.sparkSession
+        facts = parsed.filter((F.col("table_name") == FACT) & F.col("reason").isNull()).select(f"{FACT}.*")
+        previous = None
+        if batch_id > 0:
+            before = rollup_folder(self.state, batch_id - 1)
+            if not _fs_exists(spark, f"{before}/_SUCCESS"):
+                raise RuntimeError(f"rollups of batch {batch_id - 1} missing under {self.state}")
+            previous = spark.read.parquet(before)
+        current = rollup_folder(self.state, batch_id)
+        _add_rollups(previous, fact_rollups(facts)).write.mode("overwrite").parquet(current)
+        self.written_versions.append(batch_id)
+        return current
+
+    def _current_dimensions(self, parsed: DataFrame, changed: set[str],
+                            batch_id: int) -> tuple[int, int | None]:
+        """The dimension version holding every dimension and membership row so
+        far, and the earlier version it was built from (or reused).
+
+        A batch that delivered such lines writes version ``batch_id``: the
+        newest earlier version plus its own loaded rows. Other batches reuse
+        the newest earlier version, so the rows are read from one folder
+        rather than from every batch's lines.
+        """
+        spark = parsed.sparkSession
+        prior = _latest_dimensions(spark, self.state, batch_id)
+        if prior is not None and not changed & set(DIMENSION_TABLES):
+            return prior, prior
+        own = parsed.filter(F.col("table_name").isin(*DIMENSION_TABLES) & F.col("reason").isNull())
+        rows = own.select(*DIMENSION_TABLES, "table_name")
+        if prior is not None:
+            rows = spark.read.schema(_dimension_schema()).parquet(
+                dimensions_folder(self.state, prior)).unionByName(rows)
+        rows.write.mode("overwrite").parquet(dimensions_folder(self.state, batch_id))
+        if batch_id not in self.written_dimensions:
+            self.written_dimensions.append(batch_id)
+        return batch_id, prior
 
 
 def start(lines: DataFrame, output: str, state: str, database: str | None = None,
