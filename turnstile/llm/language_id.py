@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 600
 FEATURES = 2048
 
+# Texts whose features are held at once.
+_ROWS = 256
+
 # Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
@@ -155,22 +159,23 @@ def learn(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
         np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, FEATURES), rows["lang"].to_numpy(dtype=str))
 
 
+def predicted_language(model: LanguageModel, text: str = "text") -> Column:
+    """Struct of lang_pred and score for a text column."""
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        found = [model.predict(texts.iloc[at:at + _ROWS].tolist()) for at in range(0, len(texts), _ROWS)]
+        return pd.DataFrame({"lang_pred": [x for languages, _ in found for x in languages],
+                             "score": [x for _, scores in found for x in scores]})
+
+    return predict(text)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of ``docs``: doc_id, lang_pred and score, from the whole text alone.
 
     NULL texts and texts without a letter are ``und`` with score 0.
     """
-    def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
-        languages, scores = [], []
-        for at in range(0, batch.num_rows, 256):
-            some = model.predict(batch.column(1).slice(at, 256).to_pylist())
-            languages += some[0]
-            scores += some[1]
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0).cast(pa.int64()), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-            ["doc_id", "lang_pred", "score"])
-
-    return map_texts(docs, ["doc_id", "text"], "doc_id long, lang_pred string, score double", predict)
+    return docs.select("doc_id", predicted_language(model).alias("found")).select("doc_id", "found.*")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
