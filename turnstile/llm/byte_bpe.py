@@ -30,8 +30,6 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 _NONE = np.iinfo(np.int64).max
 # Stands for a chunk that can't be encoded apart from its text.
 _UNKNOWN = -1
-# Texts encoded at once, in characters.
-_SLICE = 4_000_000
 
 
 def default_ranks() -> str:
@@ -59,11 +57,6 @@ class MergeReplay:
         for side in (table[:, 0] // size, table[:, 0] % size):
             self._early[side[table[:, 1] < side]] = True
 
-    @classmethod
-    def load(cls, path: str) -> MergeReplay:
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
-
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self._size + right
         at = np.searchsorted(self._keys, keys)
@@ -138,11 +131,18 @@ class MergeReplay:
         return tokens[:-1][alive], np.bincount(word[alive], minlength=len(words))
 
 
+@lru_cache(maxsize=1)
+def load_merges(path: str) -> MergeReplay:
+    """From a file of base64 tokens and their ranks."""
+    with open(path, "rb") as lines:
+        return MergeReplay({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+
+
 class ByteBpe:
     """Whole texts to ids and back."""
 
     def __init__(self, path: str):
-        self._replay = MergeReplay.load(path)
+        self._replay = load_merges(path)
         self.size = len(self._replay.vocabulary)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._words = PartEncoder(lambda words: self._replay.encode([w.encode("utf-8", "replace") for w in words]))
@@ -182,11 +182,6 @@ def _stands_apart(chunk: str) -> bool:
     return bool(own) and not own[0].isspace() and not own[-1].isspace()
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> ByteBpe:
-    return ByteBpe(path)
-
-
 def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Per row: doc_id, n_tokens, ids (array of int) and decoded (binary, from the ids).
 
@@ -195,9 +190,8 @@ def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """
     path = ranks or default_ranks()
 
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokenizer = _tokenizer(path)
-        ids = [i for some in _slices(batch.column(1)) for i in tokenizer.encode(some)]
+    def encode(batch: pa.RecordBatch, tokenizer: ByteBpe) -> pa.RecordBatch:
+        ids = tokenizer.encode([text or "" for text in batch.column(1).to_pylist()])
         offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
         return pa.RecordBatch.from_arrays(
             [batch.column(0).cast(pa.int64()), pa.array(np.diff(offsets).astype(np.int64)),
@@ -205,40 +199,28 @@ def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
              pa.array([tokenizer.decode(i) for i in ids], pa.binary())],
             ["doc_id", "n_tokens", "ids", "decoded"])
 
-    return map_texts(docs, ["doc_id", "text"], "doc_id long, n_tokens long, ids array<int>, decoded binary", encode)
-
-
-def _slices(column: pa.Array) -> list[list[str]]:
-    """The texts in runs of about ``_SLICE`` characters; NULL becomes empty."""
-    runs, size = [[]], 0
-    for text in column.to_pylist():
-        if size > _SLICE:
-            runs.append([])
-            size = 0
-        runs[-1].append(text or "")
-        size += len(text or "")
-    return runs
+    return map_texts(docs, ["doc_id", "text"], "doc_id long, n_tokens long, ids array<int>, decoded binary", encode,
+                     lambda: ByteBpe(path))
 
 
 def token_digests(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Per row: doc_id, n_tokens and the SHA-256 of its ids (decimal, joined by blanks) and of its decoded bytes."""
     path = ranks or default_ranks()
 
-    def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokenizer = _tokenizer(path)
+    def digest(batch: pa.RecordBatch, tokenizer: ByteBpe) -> pa.RecordBatch:
         decimal = _decimals(tokenizer.size)
         counts, ids_sha, decoded_sha = [], [], []
-        for some in _slices(batch.column(1)):
-            for ids in tokenizer.encode(some):
-                counts.append(len(ids))
-                ids_sha.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids.tolist())).encode()).hexdigest())
-                decoded_sha.append(hashlib.sha256(tokenizer.decode(ids)).hexdigest())
+        for ids in tokenizer.encode([text or "" for text in batch.column(1).to_pylist()]):
+            counts.append(len(ids))
+            ids_sha.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids.tolist())).encode()).hexdigest())
+            decoded_sha.append(hashlib.sha256(tokenizer.decode(ids)).hexdigest())
         return pa.RecordBatch.from_arrays(
             [batch.column(0).cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(ids_sha), pa.array(decoded_sha)],
             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return map_texts(docs, ["doc_id", "text"],
-                     "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
+                     "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digest,
+                     lambda: ByteBpe(path))
 
 
 @lru_cache(maxsize=1)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from turnstile import workspace
 
+BATCH_BYTES = 1_000_000
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back.
@@ -29,12 +33,30 @@ def stored_with(df: DataFrame, purpose: str, **measures) -> tuple[DataFrame, dic
     return table, seen.get
 
 
-def map_texts(df: DataFrame, columns: list[str], schema: str,
-              function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-    """``function`` over Arrow batches of ``columns``; one output batch for each."""
+def map_texts(df: DataFrame, columns: list[str], schema: str, function: Callable[..., pa.RecordBatch],
+              tool: Callable[[], object] | None = None) -> DataFrame:
+    """``function`` over Arrow batches of ``columns``, the text last.
+
+    A call gets about ``BATCH_BYTES`` of text, or one longer text, so memory
+    depends on the longest text and not on how many rows Spark sends at once.
+    With ``tool``, each task makes one and passes it along; it goes with the task.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        more = (tool(),) if tool else ()
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            for part in text_parts(batch):
+                yield function(part, *more)
+        del more
+        pa.default_memory_pool().release_unused()
 
     return df.select(*[F.col(c) for c in columns]).mapInArrow(run, schema)
+
+
+def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``BATCH_BYTES`` in the last column."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
+    number = np.cumsum(sizes) // BATCH_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)

@@ -25,7 +25,7 @@ class PartEncoder:
     worker; forgotten parts are simply encoded again.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 100_000):
         self._encode, self._limit = encode, limit
         self._clear()
 
