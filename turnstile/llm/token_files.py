@@ -11,9 +11,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +34,17 @@ END_ID = 2
 # A block is closed at this many tokens; a longer document has its own.
 BLOCK_TOKENS = 250_000
 
+# Distinct pieces and words whose ids a worker remembers.
+REMEMBERED = 200_000
+
+# The tokenizer's own words, for text in lower case.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
+# Below this character, case and composition have one form in all libraries.
+_FIRST_UNSURE = "\u0130"
+# Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = dict(zip(sorted(set(range(256)) - set(_PRINTABLE)), range(256, 324), strict=True))
+
 SCHEMA = ("shard int, block int, start long, n_tokens long, bits int, doc_ids array<long>, sizes array<long>, "
           "planes binary")
 
@@ -39,23 +53,42 @@ class WordTokenizer:
     """Ids of texts by a tokenizer that never joins words across white space.
 
     Texts are cut at ASCII white space, and each distinct piece is encoded once.
+    Pieces of letters that every Unicode version treats alike are split into
+    words here, and each distinct word goes to the tokenizer's model; all other
+    pieces go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.bits = max(self._tokenizer.get_vocab_size() - 1, END_ID).bit_length()
-        self._pieces = PartEncoder(self._encode)
-
-    def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = self._tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        return np.array([i for piece in ids for i in piece], dtype=np.int32), np.array([len(i) for i in ids], np.int64)
+        self._pieces = PartEncoder(self._encode_pieces, REMEMBERED)
+        self._words = PartEncoder(self._encode_words, REMEMBERED)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [piece.decode() for piece in pieces]
+        # A word with a blank in front stands for a piece that isn't split here.
+        return self._words.joined([_WORDS(t.lower()) if max(t) < _FIRST_UNSURE and not any(s in t for s in self._added)
+                                   else [f" {t}"] for t in texts])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        whole = iter(self._tokenizer.encode_batch_fast([w[1:] for w in words if w[0] == " "], add_special_tokens=False))
+        ids = [next(whole).ids if w[0] == " " else
+               [token.id for token in self._model.tokenize(w.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+               for w in words]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.array([len(i) for i in ids], np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return self._pieces([text.encode("utf-8", "replace").split() for text in texts])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    return WordTokenizer(path)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = END_ID) -> None:
     """Encode every text and write the files to the new ``folder``, in ascending doc_id order.
 
@@ -65,7 +98,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(path)
+        words = _tokenizer(path)
         shard, block, start = TaskContext.get().partitionId(), 0, 0
         waiting: list[tuple[int | None, np.ndarray]] = []
         held = 0
