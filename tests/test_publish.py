@@ -92,3 +92,40 @@ def test_csv_refresh_equals_reports_over_loaded_tables(spark, scratch):
         assert counts[table] == len(want)
     quarantine = spark.read.parquet(os.path.join(output, publish.QUARANTINE_TABLE))
     assert quarantine.count() == delivery.load_star(landing).quarantine.count()
+
+
+def test_managed_tables_and_views_are_not_dropped(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS turnstile_test_managed")
+    spark.range(4).write.mode("overwrite").saveAsTable("turnstile_test_managed.own")
+    spark.sql("CREATE OR REPLACE VIEW turnstile_test_managed.seen AS SELECT 1 AS one")
+    folder = publish.save_gold_table(spark.range(2), os.path.join(scratch, "t"))
+    for name in ("own", "seen"):
+        with pytest.raises(ValueError):
+            publish.register_table(spark, "turnstile_test_managed", name, folder)
+    assert spark.table("turnstile_test_managed.own").count() == 4
+
+
+def test_publishing_runs_in_the_callers_job_group(spark, scratch):
+    context = spark.sparkContext
+    context.setJobGroup("publish-test", "writes of the test")
+    try:
+        before = set(context.statusTracker().getJobIdsForGroup("publish-test"))
+        publish.publish_reports(spark, {"a": spark.range(3), "b": spark.range(4)}, scratch)
+        assert len(set(context.statusTracker().getJobIdsForGroup("publish-test")) - before) >= 2
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_stored_load_has_rows_and_quarantine(spark, scratch):
+    # Lines made up for the test, with very long quoted names.
+    stamp = "2024-01-01 00:00:00"
+    name = 'x""y,' * 40_000
+    lines = [("dim_lines/p.csv", 1, f'1,"{name}",red,t,{stamp},{stamp}'), ("dim_lines/p.csv", 2, f'2,"{name},red,t,{stamp},{stamp}'),
+             ("dim_lines/p.csv", 3, f"3,short,red,t,{stamp},{stamp}")]
+    landing = spark.createDataFrame(lines, "file_path string, line_no long, line string")
+    for part in (landing, landing.filter("line_no < 3")):
+        summary = {r.table_name: (r.rows_loaded, r.lines_rejected) for r in publish.save_loaded_tables(part, scratch).collect()}
+    assert summary["dim_lines"] == (1, 1) and summary["dim_date"] == (0, 0)
+    assert [r.line_name for r in read_star(spark, scratch).dim_lines.collect()] == [name.replace('""', '"')]
+    rejected = spark.read.parquet(os.path.join(scratch, publish.QUARANTINE_TABLE)).collect()
+    assert [(r.line_no, r.line) for r in rejected] == [(2, lines[1][2])]

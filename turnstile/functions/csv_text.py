@@ -20,7 +20,7 @@ from turnstile.model import BIGINT, DATE, FLAG, INT, TEXT, TIMESTAMP
 # and a comma it holds starts no field.
 FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)'
 # A field wholly enclosed in quotes, with doubled quotes inside.
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"\z'
+QUOTED_FIELD_PATTERN = r'^"(?:[^"]++|"")*+"\z'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

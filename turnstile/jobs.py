@@ -9,6 +9,7 @@ Jobs that publish tables write below the session's shared checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile import publish, workspace
 from turnstile.operators import rollups
@@ -27,32 +28,38 @@ GOLD_REFRESH_SQL = reports.GOLD_REFRESH_SQL
 CATALOG_TABLE_SQL = reports.row_count_sql(reports.GOLD_SQL, GOLD_DATABASE)
 
 
+def _published(spark: SparkSession, table: str, report: DataFrame) -> DataFrame:
+    """The report stored as its gold table in a fresh folder, and read back."""
+    folder = publish.gold_folder(workspace.new_work_dir(spark, "report"), table)
+    return spark.read.schema(report.schema).parquet(publish.save_gold_table(report, folder))
+
+
 def busiest_stations(spark: SparkSession, base: str) -> DataFrame:
-    return reports.busiest_stations(read_star(spark, base))
+    return _published(spark, "gold_busiest_stations", reports.busiest_stations(read_star(spark, base)))
 
 
 def passengers_by_year(spark: SparkSession, base: str) -> DataFrame:
-    return reports.passengers_by_year(read_star(spark, base))
+    return _published(spark, "gold_passengers_by_year", reports.passengers_by_year(read_star(spark, base)))
 
 
 def passengers_by_line(spark: SparkSession, base: str) -> DataFrame:
-    return reports.passengers_by_line(read_star(spark, base))
+    return _published(spark, "gold_passengers_by_line", reports.passengers_by_line(read_star(spark, base)))
 
 
 def passengers_by_network(spark: SparkSession, base: str) -> DataFrame:
-    return reports.passengers_by_network(read_star(spark, base))
+    return _published(spark, "gold_passengers_by_network", reports.passengers_by_network(read_star(spark, base)))
 
 
 def interchange_stations(spark: SparkSession, base: str) -> DataFrame:
-    return reports.interchange_stations(read_star(spark, base))
+    return _published(spark, "gold_interchange_stations", reports.interchange_stations(read_star(spark, base)))
 
 
 def quarterly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.quarterly_trend(read_star(spark, base))
+    return _published(spark, "gold_quarterly_trend", reports.quarterly_trend(read_star(spark, base)))
 
 
 def night_tube_analysis(spark: SparkSession, base: str) -> DataFrame:
-    return reports.night_tube_analysis(read_star(spark, base))
+    return _published(spark, "gold_night_tube_analysis", reports.night_tube_analysis(read_star(spark, base)))
 
 
 def station_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -67,32 +74,41 @@ def _landing(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landing_lines")
 
 
+def _loaded(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """The table's typed rows, stored in a fresh folder beside the quarantine of its rejected lines."""
+    output = workspace.new_work_dir(spark, "load")
+    own = _landing(spark, base).filter(F.col("file_path").startswith(f"{table}/"))
+    publish.save_loaded_tables(own, output, (table,))
+    return read_table(spark, output, table)
+
+
 def load_dim_date(spark: SparkSession, base: str) -> DataFrame:
-    return delivery.load_table(_landing(spark, base), "dim_date").rows
+    return _loaded(spark, base, "dim_date")
 
 
 def load_dim_lines(spark: SparkSession, base: str) -> DataFrame:
-    return delivery.load_table(_landing(spark, base), "dim_lines").rows
+    return _loaded(spark, base, "dim_lines")
 
 
 def load_dim_networks(spark: SparkSession, base: str) -> DataFrame:
-    return delivery.load_table(_landing(spark, base), "dim_networks").rows
+    return _loaded(spark, base, "dim_networks")
 
 
 def load_dim_stations(spark: SparkSession, base: str) -> DataFrame:
-    return delivery.load_table(_landing(spark, base), "dim_stations").rows
+    return _loaded(spark, base, "dim_stations")
 
 
 def load_fact_passenger_entry_exit(spark: SparkSession, base: str) -> DataFrame:
-    return delivery.load_table(_landing(spark, base), "fact_passenger_entry_exit").rows
+    return _loaded(spark, base, "fact_passenger_entry_exit")
 
 
 def load_fact_station_lines(spark: SparkSession, base: str) -> DataFrame:
-    return delivery.load_table(_landing(spark, base), "fact_station_lines").rows
+    return _loaded(spark, base, "fact_station_lines")
 
 
 def csv_star_load(spark: SparkSession, base: str) -> DataFrame:
-    return delivery.load_summary(_landing(spark, base))
+    """Rows loaded and lines rejected per table, after storing the six tables and one quarantine."""
+    return publish.save_loaded_tables(_landing(spark, base), workspace.new_work_dir(spark, "star"))
 
 
 def csv_width_check(spark: SparkSession, base: str) -> DataFrame:

@@ -18,17 +18,17 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import workspace
-from turnstile.model import Star
+from turnstile.model import STAR_TABLES, Star
 from turnstile.operators.rollups import fact_rollups, split_rollups
 from turnstile.plans.reports import BUSIEST_STATIONS_K, GOLD_TABLES, INTERCHANGE_STATIONS_K, gold_reports
 from turnstile.sources.delivery import stage_delivery
 
-# Folders a CSV refresh writes beside the gold tables.
-STAGED_DELIVERY = "delivery_lines"
+# Folder of rejected lines beside the tables of a CSV load.
 QUARANTINE_TABLE = "delivery_quarantine"
 
 # Reports written at once by a refresh: all seven, as each is a small job.
@@ -55,10 +55,10 @@ def save_gold_table(df: DataFrame, folder: str) -> str:
     return folder
 
 
-def _table_location(spark: SparkSession, qualified: str) -> str | None:
-    rows = (spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
-            .filter(F.col("col_name") == "Location").select("data_type").collect())
-    return rows[0][0] if rows else None
+def _table_details(spark: SparkSession, qualified: str) -> dict[str, str]:
+    """What the catalog says of a table, such as its Type and Location."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").select("col_name", "data_type").collect()
+    return {r.col_name: r.data_type for r in rows if r.col_name in ("Type", "Location")}
 
 
 def _same_folder(spark: SparkSession, a: str | None, b: str) -> bool:
@@ -79,11 +79,16 @@ def register_table(spark: SparkSession, database: str, table: str, folder: str)
 
     An existing table over the same folder is refreshed so readers see the
     latest files; one over another folder is re-pointed (dropping an external
-    table keeps its data). Returns the qualified name.
+    table keeps its data). A view or a managed table of that name, whose data
+    dropping would delete, is left alone and raises ``ValueError``. Returns the
+    qualified name.
     """
     qualified = f"{_quote(database)}.{_quote(table)}"
     if spark.catalog.tableExists(qualified):
-        if _same_folder(spark, _table_location(spark, qualified), folder):
+        details = _table_details(spark, qualified)
+        if details.get("Type") != "EXTERNAL":
+            raise ValueError(f"{qualified} exists and is not an external table")
+        if _same_folder(spark, details.get("Location"), folder):
             spark.catalog.refreshTable(qualified)
             return qualified
         spark.sql(f"DROP TABLE {qualified}")
@@ -127,7 +132,9 @@ def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], output:
         ensure_database(spark, database)
     folders = {table: gold_folder(output, table) for table in reports}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        writes = [pool.submit(save_gold_table, df, folders[table]) for table, df in reports.items()]
+        # Each thread takes over the caller's job group, so cancelling it stops the writes.
+        save = [inheritable_thread_target(spark)(save_gold_table) for _ in reports]
+        writes = [pool.submit(save[k], df, folders[table]) for k, (table, df) in enumerate(reports.items())]
         for write in writes:
             write.result()
     if database:
@@ -175,10 +182,37 @@ def csv_gold_refresh(landing: DataFrame, output: str, database: str | None = Non
     """The end-to-end job: load a CSV delivery, then refresh the gold tables.
 
     ``landing`` holds the delivered lines (see :mod:`turnstile.sources.delivery`).
-    The parsed delivery is kept in ``<output>/delivery_lines`` and its rejected
-    lines are published as ``<output>/delivery_quarantine``; rejected lines
-    take part in no report. Returns what :func:`gold_refresh` returns.
+    The delivery's rejected lines are published as
+    ``<output>/delivery_quarantine``; they take part in no report. Returns what
+    :func:`gold_refresh` returns.
     """
-    loaded = stage_delivery(landing, f"{output.rstrip('/')}/{STAGED_DELIVERY}")
-    save_gold_table(loaded.quarantine, f"{output.rstrip('/')}/{QUARANTINE_TABLE}")
-    return gold_refresh(loaded.star, output, database, busiest_k, interchange_k)
+    staging = workspace.new_work_dir(landing.sparkSession, "delivery")
+    try:
+        loaded = stage_delivery(landing, staging)
+        save_gold_table(loaded.quarantine, f"{output.rstrip('/')}/{QUARANTINE_TABLE}")
+        return gold_refresh(loaded.star, output, database, busiest_k, interchange_k)
+    finally:
+        _remove_folder(landing.sparkSession, staging)
+
+
+def save_loaded_tables(landing: DataFrame, output: str, tables: tuple[str, ...] = STAR_TABLES) -> DataFrame:
+    """Load star tables from delivered lines and store them with one quarantine.
+
+    The lines are parsed once. ``<output>/<table>.parquet`` holds the typed
+    rows, so :func:`turnstile.sources.parquet.read_star` reads them, and
+    ``<output>/delivery_quarantine`` the rejected lines; earlier contents are
+    replaced. Returns table_name, rows_loaded and lines_rejected per table.
+    """
+    spark, staging = landing.sparkSession, workspace.new_work_dir(landing.sparkSession, "delivery")
+    try:
+        loaded = stage_delivery(landing, staging, tables)
+        parts = {f"{t}.parquet": loaded.star.tables()[t] for t in tables}
+        publish_reports(spark, {**parts, QUARANTINE_TABLE: loaded.quarantine}, output)
+    finally:
+        _remove_folder(spark, staging)
+    rows = read_back_counts(spark, {t: gold_folder(output, f"{t}.parquet") for t in tables})
+    rejected = (spark.read.parquet(gold_folder(output, QUARANTINE_TABLE)).groupBy("table_name")
+                .agg(F.count("*").alias("lines_rejected")))
+    return (rows.join(rejected, "table_name", "left")
+            .select("table_name", F.col("num_rows").alias("rows_loaded"),
+                    F.coalesce("lines_rejected", F.lit(0)).cast("bigint").alias("lines_rejected")))

@@ -300,21 +300,18 @@ def read_delivery_files(spark: SparkSession, base: str) -> DataFrame:
     return lines.select("file_path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def declared_schema(table: str) -> T.StructType:
-    """The declared schema a loaded table of the delivery has."""
-    return table_schema(table)
-
-
-def stage_delivery(landing: DataFrame, folder: str) -> LoadedStar:
+def stage_delivery(landing: DataFrame, folder: str, tables: Iterable[str] = STAR_TABLES) -> LoadedStar:
     """Parse a delivery once into ``folder`` and load the star from there.
 
     The parsed lines are written as Parquet partitioned by table folder,
     replacing what ``folder`` held. Each typed table then reads only its own
     partition and struct column, and the quarantine reads the rejected lines,
     so no report re-parses the text and a lost executor never re-reads the
-    delivery.
+    delivery. The text of a line is stored only if it was rejected. Tables
+    outside ``tables`` stay empty.
     """
-    parse_delivery(landing).write.mode("overwrite").partitionBy("table_name").parquet(folder)
+    parsed = parse_delivery(landing, tables).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    parsed.write.mode("overwrite").partitionBy("table_name").parquet(folder)
     staged = landing.sparkSession.read.schema(stored_parse_schema()).parquet(folder)
     star = Star.from_tables({
         t: staged.filter((F.col("table_name") == t) & F.col("reason").isNull()).select(f"{t}.*")

@@ -5,9 +5,9 @@ Streaming file source, so files may arrive in any order and one delivery
 file's lines may be spread over several arrival files and batches. Every
 micro-batch goes through ``foreachBatch``:
 
-1. The batch's lines are parsed with the declared schemas and written to
-   ``<state>/lines/batch_id=<id>``, partitioned by table folder. The rejected
-   lines of all batches form the quarantine.
+1. The batch's lines are parsed once with the declared schemas. The rejected
+   ones are kept in ``<state>/quarantine/batch_id=<id>``; the parsed lines
+   are deleted when the batch is done.
 2. The batch's fact rows are folded into the running fact rollups: version
    ``<id>`` is version ``<id> - 1`` plus this batch's rollups, re-aggregated.
    The rollups hold one row per station and per period, so a batch costs what
@@ -16,11 +16,10 @@ micro-batch goes through ``foreachBatch``:
    a batch that delivered such lines writes version ``<id>``, the newest
    earlier version plus its own loaded rows; other batches reuse that
    version. Reports therefore read one folder, not every batch's lines.
-4. Each gold table that reads a star table the batch delivered lines for is
-   recomputed from the current rollups and all dimension and membership rows
-   seen so far, and its folder is replaced; the others are current already
-   and left alone (all seven are written by the first batch). Dimension
-   lines that arrive after their facts therefore still apply.
+4. All seven gold tables are recomputed from the current rollups and all
+   dimension and membership rows seen so far, and their folders replaced.
+   Dimension lines that arrive after their facts therefore still apply, and
+   nothing that an output folder held before remains.
 
 Every write of batch ``<id>`` replaces a folder that only batch ``<id>``
 writes, and its versions depend only on earlier versions, which are kept
@@ -32,9 +31,11 @@ lines repeated in the input count as often as they appear.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +45,7 @@ from turnstile import publish
 from turnstile.model import STAR_TABLES, Star, table_schema
 from turnstile.operators.rollups import fact_rollups, split_rollups
 from turnstile.plans.reports import (
-    BUSIEST_STATIONS_K, GOLD_TABLES, INTERCHANGE_STATIONS_K, affected_gold_tables, gold_reports,
+    BUSIEST_STATIONS_K, GOLD_TABLES, INTERCHANGE_STATIONS_K, gold_reports,
 )
 from turnstile.sources.delivery import (
     LANDING_SCHEMA, QUARANTINE_COLUMNS, parse_delivery, stored_parse_schema,
@@ -55,8 +56,13 @@ DIMENSION_TABLES = tuple(t for t in STAR_TABLES if t != FACT)
 ROLLUP_KEYS = ("rollup", "station_id", "date_id")
 
 
-def lines_folder(state: str) -> str:
-    return f"{state.rstrip('/')}/lines"
+# No arrival file is too old to be read; Spark's own default skips those that
+# are a week older than the newest. The query remembers the path of every file.
+MAX_FILE_AGE = "36500d"
+
+
+def quarantine_folder(state: str) -> str:
+    return f"{state.rstrip('/')}/quarantine"
 
 
 def rollup_folder(state: str, batch_id: int) -> str:
@@ -72,9 +78,13 @@ def checkpoint_folder(state: str) -> str:
     return f"{state.rstrip('/')}/checkpoint"
 
 
-def delivery_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered lines stored as Parquet files in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(LANDING_SCHEMA)
+def delivery_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                    max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+    """Delivered lines stored as Parquet files in ``folder``, read as a stream.
+
+    Files older than the newest by more than ``max_file_age`` are skipped.
+    """
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -96,8 +106,8 @@ def delivered_tables(spark: SparkSession, batch_folder: str) -> set[str]:
     """Star tables with a ``table_name=`` folder among a batch's parsed lines.
 
     Read from the folder listing, so it costs no Spark job. A table whose
-    lines were all rejected still counts, which at worst republishes a gold
-    table unchanged.
+    lines were all rejected still counts, which at worst rewrites a dimension
+    version unchanged.
     """
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{batch_folder}/table_name=*")
@@ -135,24 +145,10 @@ def dimension_star(spark: SparkSession, state: str, version: int) -> Star:
     return Star.from_tables(tables)
 
 
-def staged_lines(spark: SparkSession, state: str) -> DataFrame:
-    """All parsed lines of the batches applied so far, with their batch_id."""
-    schema = T.StructType(stored_parse_schema().fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(lines_folder(state))
-
-
-def staged_star(spark: SparkSession, state: str) -> Star:
-    """The typed star tables of all lines applied so far."""
-    lines = staged_lines(spark, state)
-    return Star.from_tables({
-        t: lines.filter((F.col("table_name") == t) & F.col("reason").isNull()).select(f"{t}.*")
-        for t in STAR_TABLES})
-
-
 def quarantine(spark: SparkSession, state: str) -> DataFrame:
     """The rejected lines of all batches applied so far, with path, line number and reason."""
-    lines = staged_lines(spark, state)
-    return lines.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    schema = T.StructType([T.StructField(c, T.LongType() if c == "line_no" else T.StringType()) for c in QUARANTINE_COLUMNS])
+    return spark.read.schema(schema).parquet(quarantine_folder(state))
 
 
 def _add_rollups(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -176,30 +172,12 @@ class BatchApplier:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        folder = f"{lines_folder(self.state)}/batch_id={batch_id}"
-        parse_delivery(batch).write.mode("overwrite").partitionBy("table_name").parquet(folder)
-        parsed = spark.read.schema(stored_parse_schema()).parquet(folder)
-
-        changed = delivered_tables(spark, folder)
-        # The rollups and the dimension version are independent writes: run them at once.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            rollups = pool.submit(self._write_rollups, parsed, batch_id)
-            dimensions = pool.submit(self._current_dimensions, parsed, changed, batch_id)
-            current = rollups.result()
-            dims, prior = dimensions.result()
-        stale = [t for t in GOLD_TABLES
-                 if t in affected_gold_tables(changed)
-                 or not _fs_exists(spark, f"{publish.gold_folder(self.output, t)}/_SUCCESS")]
-        if stale:
-            station_totals, period_totals = split_rollups(spark.read.parquet(current))
-            reports = gold_reports(dimension_star(spark, self.state, dims), station_totals,
-                                   period_totals, self.busiest_k, self.interchange_k)
-            publish.publish_reports(spark, {t: reports[t] for t in stale}, self.output, self.database)
-        if self.database:
-            for table in GOLD_TABLES:
-                if table not in stale:
-                    publish.register_table(spark, self.database, table,
-                                           publish.gold_folder(self.output, table))
+        folder = f"{self.state.rstrip('/')}/parsed/{batch_id}-{uuid.uuid4().hex[:12]}"
+        try:
+            parse_delivery(batch).write.partitionBy("table_name").parquet(folder)
+            prior = self._apply(spark, folder, batch_id)
+        finally:
+            _fs_delete(spark, folder)
 
         # Versions this run wrote and no later batch reads any more.
         for old in [v for v in self.written_versions if v < batch_id - 1]:
@@ -210,6 +188,25 @@ class BatchApplier:
             _fs_delete(spark, dimensions_folder(self.state, old))
             self.written_dimensions.remove(old)
 
+    def _apply(self, spark: SparkSession, folder: str, batch_id: int) -> int | None:
+        """Publish what the parsed lines of ``folder`` lead to; returns the dimension version built upon."""
+        parsed = spark.read.schema(stored_parse_schema()).parquet(folder)
+        (parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+         .write.mode("overwrite").parquet(f"{quarantine_folder(self.state)}/batch_id={batch_id}"))
+        changed = delivered_tables(spark, folder)
+        # The rollups and the dimension version are independent writes: run them at once,
+        # in the stream's job group, so that stopping the stream stops them too.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            rollups = pool.submit(inheritable_thread_target(spark)(self._write_rollups), parsed, batch_id)
+            dimensions = pool.submit(inheritable_thread_target(spark)(self._current_dimensions), parsed, changed, batch_id)
+            current = rollups.result()
+            dims, prior = dimensions.result()
+        station_totals, period_totals = split_rollups(spark.read.parquet(current))
+        reports = gold_reports(dimension_star(spark, self.state, dims), station_totals,
+                               period_totals, self.busiest_k, self.interchange_k)
+        publish.publish_reports(spark, reports, self.output, self.database)
+        return prior
+
     def _write_rollups(self, parsed: DataFrame, batch_id: int) -> str:
         """Write rollup version ``batch_id``: version ``batch_id - 1`` plus the batch's facts."""
         spark = parsed.sparkSession
@@ -256,7 +253,7 @@ def start(lines: DataFrame, output: str, state: str, database: str | None = None
           interchange_k: int = INTERCHANGE_STATIONS_K) -> StreamingQuery:
     """Start keeping the gold tables of ``output`` current from a stream of lines.
 
-    ``state`` holds the parsed lines, the running rollups and the streaming
+    ``state`` holds the rejected lines, the running rollups and the streaming
     checkpoint; restarting with the same ``state`` resumes where the last run
     stopped. ``available_now`` processes what has arrived and stops;
     otherwise batches run every ``processing_time`` (default: back to back).
