@@ -154,7 +154,7 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     blocks = -(-number // QUERY_BLOCK)
     asked = stored(asked.join(statistics.select("term", "documents"), "term")
                    .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(max(blocks, 1)))), "query-terms")
-    parts = [_search_block(docs, Queries.build(asked.filter(F.col("block") == block).drop("block").toPandas(),
+    parts = [_search_block(docs, Queries.build(asked.filter(F.col("block") == block).drop("block").toArrow().to_pandas(),
                                                totals.documents, totals.words), top) for block in range(blocks)]
     if not parts:  # no query has a word of the documents
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
