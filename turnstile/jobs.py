@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import publish, workspace
-from turnstile.operators import rollups
+from turnstile.operators import current, rollups
 from turnstile.plans import reports
 from turnstile.sources import delivery
 from turnstile.sources.parquet import read_star, read_table
@@ -70,6 +70,12 @@ def period_rollup(spark: SparkSession, base: str) -> DataFrame:
     return rollups.period_rollup(read_table(spark, base, "fact_passenger_entry_exit"))
 
 
+def station_period_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every passenger count with its station's current details, without doubling by repeated stations."""
+    return current.station_period_history(read_table(spark, base, "fact_passenger_entry_exit"),
+                                          read_table(spark, base, "dim_stations"))
+
+
 def _landing(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landing_lines")
 
