@@ -92,11 +92,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
                       for size in sizes]) if len(sizes) > 1 else None
     found = (tokens.select("doc_id", F.posexplode(shingles("tokens", sizes[0])).alias("at", "shingle")) if runs is None
              else tokens.select("doc_id", F.inline(runs)))
-    starts = stored(found.join(places, "shingle")
-                    .select("doc_id", "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"))
-                    .distinct(), "benchmark-windows")
-
-    grouped = starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
+    starts = (found.join(places, "shingle")
+              .select("doc_id", "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct())
+    # Stored, so that Spark knows their size before it plans the join, and shuffles the texts only if they are many.
+    grouped = stored(starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows")),
+                     "benchmark-windows")
     held = (docs.select("doc_id", "text").join(grouped, "doc_id")
             .select("doc_id", words(F.col("text")).alias("tokens"), "windows"))
     windows = held.select("doc_id", F.explode(F.expr(
