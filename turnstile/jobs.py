@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnstile import publish, workspace
 from turnstile.operators import current, rollups
-from turnstile.plans import reports
+from turnstile.plans import audits, reports
 from turnstile.sources import delivery
 from turnstile.sources.parquet import read_star, read_table
 
@@ -76,6 +76,28 @@ def station_period_history(spark: SparkSession, base: str) -> DataFrame:
                                           read_table(spark, base, "dim_stations"))
 
 
+def star_key_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Keys that make reports drop or repeat rows, with the passengers behind them."""
+    return audits.star_key_audit(read_star(spark, base))
+
+
+def fact_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """How far delivered corrections move each group of the passenger reports."""
+    star, work = read_star(spark, base), workspace.new_work_dir(spark, "compared-rollups")
+    audits.compared_rollups(star.fact).write.parquet(work)
+    return audits.fact_corrections(star, spark.read.parquet(work))
+
+
+def station_year_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Annual, quarterly and monthly passengers of each station and year, side by side."""
+    return audits.station_year_reconciliation(read_star(spark, base))
+
+
+def station_yearly_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Annual passengers of each station name against the year before."""
+    return audits.station_yearly_growth(read_star(spark, base))
+
+
 def _landing(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landing_lines")
 

@@ -26,7 +26,7 @@ from turnstile import workspace
 from turnstile.model import STAR_TABLES, Star
 from turnstile.operators.rollups import fact_rollups, split_rollups
 from turnstile.plans.reports import BUSIEST_STATIONS_K, GOLD_TABLES, INTERCHANGE_STATIONS_K, gold_reports
-from turnstile.sources.delivery import stage_delivery
+from turnstile.sources.delivery import read_delivery_files, stage_delivery
 
 # Folder of rejected lines beside the tables of a CSV load.
 QUARANTINE_TABLE = "delivery_quarantine"
@@ -195,6 +195,21 @@ def csv_gold_refresh(landing: DataFrame, output: str, database: str | None = Non
         _remove_folder(landing.sparkSession, staging)
 
 
+def csv_folder_refresh(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+    """:func:`csv_gold_refresh` from CSV files in ``<delivery>/<table>`` folders.
+
+    Returns the rejected lines with their place, for correction: file_path
+    (below ``delivery``), line_no, line and reason.
+    """
+    work = workspace.new_work_dir(spark, "delivery-lines")
+    try:
+        csv_gold_refresh(read_delivery_files(spark, delivery, work), output)
+    finally:
+        _remove_folder(spark, work)
+    return (spark.read.parquet(gold_folder(output, QUARANTINE_TABLE))
+            .select("file_path", "line_no", "line", "reason"))
+
+
 def save_loaded_tables(landing: DataFrame, output: str, tables: tuple[str, ...] = STAR_TABLES) -> DataFrame:
     """Load star tables from delivered lines and store them with one quarantine.
 

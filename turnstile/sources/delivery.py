@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -281,23 +281,32 @@ def quarantine_summary(landing: DataFrame) -> DataFrame:
                           F.col("_first.line_no").alias("first_line_no"))
 
 
-def read_delivery_files(spark: SparkSession, base: str) -> DataFrame:
+def read_delivery_files(spark: SparkSession, base: str, work: str) -> DataFrame:
     """The lines of a delivery stored as files ``<base>/<table>/<file>``.
 
-    Each file is read whole by one task and split into numbered lines, so line
-    numbers are exact; a single file must stay below Spark's 2 GB row limit.
-    Columns: file_path (``<table>/<file>``), line_no, line.
+    Files are read in splits, so their size doesn't matter. A line's number is
+    its place in its split after the lines of the earlier ones. The lines are
+    first written to ``work``, a fresh shared folder that the result reads, so
+    that places are taken once. Spark skips files named with a leading dot or
+    underscore. Columns: file_path (below ``base``), line_no, line.
     """
-    files = (spark.read.option("wholetext", "true").text(f"{base.rstrip('/')}/*/")
-             .select(F.col("_metadata.file_path").alias("_path"), F.col("value")))
-    lines = files.select(
-        F.regexp_extract("_path", r"([^/]+/[^/]+)\z", 1).alias("file_path"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
-        F.col("value").endswith("\n").alias("_ends_nl"),
-        F.size(F.split(F.col("value"), "\n")).alias("_n"))
-    # A final newline ends the last line; it does not start an empty one.
-    lines = lines.filter(~(F.col("_ends_nl") & (F.col("_pos") == F.col("_n") - 1)))
-    return lines.select("file_path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    # File paths come as URIs, in which a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substr(F.regexp_replace(decoded, r"^[A-Za-z][^:/]*:(//[^/]*)?", ""), F.lit(len(root.rstrip("/")) + 2))
+    (spark.read.text(base, lineSep="\n", recursiveFileLookup=True)
+     .filter(folder_of(below).isin(*STAR_TABLES))
+     .select(below.alias("file_path"), F.col("_metadata.file_block_start").alias("split"),
+             F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+     .write.parquet(work))
+    lines = spark.read.parquet(work)
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file_path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("number"))
+              .select("file_path", "split", (F.coalesce(F.sum("number").over(earlier), F.lit(0)) + 1 - F.col("first"))
+                      .alias("shift")))
+    return (lines.join(splits, ["file_path", "split"])
+            .select("file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line"))
 
 
 def stage_delivery(landing: DataFrame, folder: str, tables: Iterable[str] = STAR_TABLES) -> LoadedStar:
