@@ -28,8 +28,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _NONE = np.iinfo(np.int64).max
-# Stands for a chunk that can't be encoded apart from its text.
-_UNKNOWN = -1
+
+# Text whose new words are merged together: each merge then serves more places.
+BATCH_BYTES = 4_000_000
+# Distinct words whose ids a task remembers.
+REMEMBERED = 300_000
 
 
 def default_ranks() -> str:
@@ -145,43 +148,17 @@ class ByteBpe:
         self._replay = load_merges(path)
         self.size = len(self._replay.vocabulary)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._words = PartEncoder(lambda words: self._replay.encode([w.encode("utf-8", "replace") for w in words]))
-        self._chunks = PartEncoder(self._encode_chunks)
-
-    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # A chunk that opens a text is marked by a blank; all others follow one.
-        plain = [c[1:] if c[:1] == " " else f" {c}" for c in chunks]
-        apart = [_stands_apart(c) for c in plain]
-        ids, sizes = self._words.joined([self._split(c) if a else [""] for c, a in zip(plain, apart, strict=True)])
-        if all(apart):
-            return ids, sizes
-        places = np.cumsum(sizes)[~np.array(apart)]
-        return np.insert(ids, places, _UNKNOWN), np.where(apart, sizes, 1)
+        self._words = PartEncoder(lambda words: self._replay.encode([w.encode("utf-8", "replace") for w in words]),
+                                  REMEMBERED)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text.
-
-        Texts are cut at single blanks, where no word of the split pattern is
-        affected. Those with other white space, or an end, beside a blank are
-        split whole.
-        """
-        found = self._chunks([[f" {first}", *rest] for first, *rest in (text.split(" ") for text in texts)])
-        whole = [k for k, ids in enumerate(found) if not len(ids) or ids.min() == _UNKNOWN]
-        if whole:
-            for k, ids in zip(whole, self._words([self._split(texts[k]) for k in whole]), strict=True):
-                found[k] = ids
-        return found
+        """The ids of each text."""
+        return self._words([self._split(text) for text in texts])
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self._replay.vocabulary.__getitem__, ids.tolist()))
 
 
-def _stands_apart(chunk: str) -> bool:
-    """Whether a chunk, with the blank before it if any, has no further white space at its ends."""
-    own = chunk[1:] if chunk[:1] == " " else chunk
-    return bool(own) and not own[0].isspace() and not own[-1].isspace()
-
-
 def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Per row: doc_id, n_tokens, ids (array of int) and decoded (binary, from the ids).
 
@@ -200,7 +177,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
             ["doc_id", "n_tokens", "ids", "decoded"])
 
     return map_texts(docs, ["doc_id", "text"], "doc_id long, n_tokens long, ids array<int>, decoded binary", encode,
-                     lambda: ByteBpe(path))
+                     lambda: ByteBpe(path), BATCH_BYTES)
 
 
 def token_digests(docs: DataFrame, ranks: str | None = None) -> DataFrame:
@@ -220,7 +197,7 @@ def token_digests(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 
     return map_texts(docs, ["doc_id", "text"],
                      "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digest,
-                     lambda: ByteBpe(path))
+                     lambda: ByteBpe(path), BATCH_BYTES)
 
 
 @lru_cache(maxsize=1)

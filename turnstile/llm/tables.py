@@ -34,17 +34,17 @@ def stored_with(df: DataFrame, purpose: str, **measures) -> tuple[DataFrame, dic
 
 
 def map_texts(df: DataFrame, columns: list[str], schema: str, function: Callable[..., pa.RecordBatch],
-              tool: Callable[[], object] | None = None) -> DataFrame:
+              tool: Callable[[], object] | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``function`` over Arrow batches of ``columns``, the text last.
 
-    A call gets about ``BATCH_BYTES`` of text, or one longer text, so memory
+    A call gets about ``batch_bytes`` of text, or one longer text, so memory
     depends on the longest text and not on how many rows Spark sends at once.
     With ``tool``, each task makes one and passes it along; it goes with the task.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         more = (tool(),) if tool else ()
         for batch in batches:
-            for part in text_parts(batch):
+            for part in text_parts(batch, batch_bytes):
                 yield function(part, *more)
         del more
         pa.default_memory_pool().release_unused()
@@ -52,10 +52,10 @@ def map_texts(df: DataFrame, columns: list[str], schema: str, function: Callable
     return df.select(*[F.col(c) for c in columns]).mapInArrow(run, schema)
 
 
-def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about ``BATCH_BYTES`` in the last column."""
+def text_parts(batch: pa.RecordBatch, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``batch_bytes`` in the last column."""
     sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
-    number = np.cumsum(sizes) // BATCH_BYTES
+    number = np.cumsum(sizes) // batch_bytes
     cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
