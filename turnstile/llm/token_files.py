@@ -34,8 +34,11 @@ END_ID = 2
 # A block is closed at this many tokens; a longer document has its own.
 BLOCK_TOKENS = 250_000
 
+# Text encoded at once.
+BATCH_BYTES = 4_000_000
+
 # Distinct pieces and words whose ids a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 # The tokenizer's own words, for text in lower case.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
@@ -114,7 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
                             ("bits", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
                             ("planes", pa.binary())])
         for batch in batches:
-            for part in text_parts(batch):
+            for part in text_parts(batch, BATCH_BYTES):
                 encoded = words.encode([text or "" for text in part.column(1).to_pylist()])
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoded, strict=True):
                     waiting.append((doc_id, np.append(ids, end_id).astype(np.uint32)))
