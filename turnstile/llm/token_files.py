@@ -71,10 +71,16 @@ class WordTokenizer:
         self._words = PartEncoder(self._encode_words, REMEMBERED)
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [piece.decode() for piece in pieces]
-        # A word with a blank in front stands for a piece that isn't split here.
-        return self._words.joined([_WORDS(t.lower()) if max(t) < _FIRST_UNSURE and not any(s in t for s in self._added)
-                                   else [f" {t}"] for t in texts])
+        joined = b" ".join(pieces).decode()
+        added = [token for token in self._added if token in joined]
+
+        def words(text: str) -> list[str]:
+            if not (text.isascii() or max(text) < _FIRST_UNSURE) or added and any(token in text for token in added):
+                return [f" {text}"]  # the blank in front marks a piece that isn't split here
+            text = text.lower()
+            return [text] if text.isalpha() else _WORDS(text)
+
+        return self._words.joined(list(map(words, joined.split(" "))))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         whole = iter(self._tokenizer.encode_batch_fast([w[1:] for w in words if w[0] == " "], add_special_tokens=False))
