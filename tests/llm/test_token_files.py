@@ -33,6 +33,7 @@ def test_ids_equal_library():
     rng = random.Random(6)
     letters = "aAbßİΣéÉ́ \t\n\x1c\xa0\x85'st,.0123中😀<|>"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 40))) for _ in range(3000)] + ["", "it's <|endoftext|>"]
+    texts += [f"{start}{chr(code)}b" for code in range(1, 0x250) for start in ("", "a", "<|endoftext|>")]
     library = Tokenizer.from_file(PATH)
     for text, ids in zip(texts, WordTokenizer(PATH).encode(texts), strict=True):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
