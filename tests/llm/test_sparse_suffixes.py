@@ -1,7 +1,9 @@
-"""Shared passages are those that looking up every window finds, but for a few words at their ends."""
+"""Shared passages are those that looking up every window finds."""
 
 from __future__ import annotations
 
+import random
+
 from tests.conftest import data_dir
 from tests.llm.test_repeated_passages import WINDOW, made_up_rows
 from turnstile.llm.sparse_suffixes import document_passages, shared_passages
@@ -31,9 +33,7 @@ def covered(rows):
 
 
 def assert_found(got, want):
-    assert got.keys() == want.keys()
-    assert all(got[i] <= want[i] for i in got)
-    assert sum(map(len, got.values())) >= 0.995 * sum(map(len, want.values()))
+    assert got == want
 
 
 def test_passages_equal_brute_force(spark):
@@ -42,6 +42,16 @@ def test_passages_equal_brute_force(spark):
     assert_found(covered(shared_passages(docs.repartition(4)).collect()), brute_force(rows))
 
 
+def test_texts_of_frequent_lines(spark):
+    """Documents that share less than a window stand between those that share a passage."""
+    rng = random.Random(3)
+    # Lines of random words, made up for the test.
+    lines = [" ".join(str(rng.randrange(10_000)) for _ in range(rng.randint(12, 20))) for _ in range(30)]
+    rows = [(i, "\n".join(rng.choice(lines) for _ in range(12))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert_found(covered(shared_passages(docs).collect()), brute_force(rows))
+
+
 def test_documents_table(spark):
     base = data_dir("sf0.01")
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{base}/documents.parquet").collect()]

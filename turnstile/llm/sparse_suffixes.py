@@ -6,8 +6,10 @@ select equal places, so each shared passage of ``WINDOW`` words has a kept
 suffix at the same place in all its copies. Suffixes whose first words occur in
 one document only are dropped. The others are sorted twice, by the words that
 follow and by those that go before, and neighbours are compared in both
-directions. A passage is as long as the longer of these matches; words that
-only a more distant suffix shares may be left out at its ends.
+directions. In texts made of frequent lines, documents that share less may stand
+between two that share a passage, so the windows of ``WINDOW`` words around the
+kept suffixes are also looked up by their hash: every one that two documents
+have belongs to a passage.
 """
 
 from __future__ import annotations
@@ -60,12 +62,21 @@ def _suffixes(texts: DataFrame, window: int) -> DataFrame:
     """The next ``window`` words of each kept suffix and as many before it, nearest first, as 32-bit hashes.
 
     Places outside the text are filled with numbers that no other suffix has there.
+    ``windows`` has the hashes of the windows that hold the suffix's gram and
+    start after the kept place before it, the first of them at word ``first``.
     """
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, places, after, before = [], [], [], []
+        ids, places, after, before, firsts, sizes, windows = [], [], [], [], [], [], []
         for doc_id, kept, text in zip(*(batch.column(k) for k in range(3)), strict=True):
-            words = (_words(text.as_py()) >> np.uint64(32)).astype(np.uint32)
-            kept = np.array(kept.as_py())
+            hashes = _words(text.as_py())
+            words = (hashes >> np.uint64(32)).astype(np.uint32)
+            kept = np.sort(np.array(kept.as_py(), dtype=np.int64))
+            every = window_hashes(hashes, window)
+            first = np.maximum(np.append(0, kept[:-1] + 1), kept - (window - GRAM))
+            size = np.maximum(np.minimum(kept + 1, len(every)) - first, 0)
+            firsts.append(first)
+            sizes.append(size)
+            windows.append(every[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())])
             own = np.uint32((doc_id.as_py() * 2654435761) % (1 << 32))
             padded = np.concatenate((np.full(window, own), words, np.full(window, ~own))).astype(">u4")
             rows = padded[kept[:, None] + np.arange(2 * window)]
@@ -75,9 +86,13 @@ def _suffixes(texts: DataFrame, window: int) -> DataFrame:
             before += [r.tobytes() for r in rows[:, window - 1::-1]]
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(after, pa.binary()),
-             pa.array(before, pa.binary())], ["doc_id", "place", "after", "before"])
+             pa.array(before, pa.binary()), pa.array(np.concatenate(firsts)),
+             pa.ListArray.from_arrays(np.cumsum([0, *np.concatenate(sizes)]).astype(np.int32),
+                                      np.concatenate(windows).view(np.int64))],
+            ["doc_id", "place", "after", "before", "first", "windows"])
 
-    return map_texts(texts, ["doc_id", "places", "text"], "doc_id long, place int, after binary, before binary", cut)
+    return map_texts(texts, ["doc_id", "places", "text"],
+                     "doc_id long, place int, after binary, before binary, first long, windows array<long>", cut)
 
 
 def _equal(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -149,6 +164,15 @@ def _sorted_matches(suffixes: DataFrame, order: list[str], window: int) -> DataF
     return within.select("doc_id", F.col("start").cast("long"), F.col("end").cast("long")).unionByName(between)
 
 
+def _shared_windows(suffixes: DataFrame, window: int) -> DataFrame:
+    """Every window around kept suffixes that another document has too: doc_id, start and end."""
+    windows = (suffixes.select("doc_id", "first", F.posexplode("windows").alias("step", "hash"))
+               .select("hash", "doc_id", (F.col("first") + F.col("step")).alias("start")))
+    shared = (windows.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+              .filter("least < most").select("hash"))
+    return windows.join(shared, "hash").select("doc_id", "start", (F.col("start") + window).alias("end"))
+
+
 def shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Maximal passages of at least ``window`` words that another document has too.
 
@@ -171,7 +195,7 @@ def shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("start", "end")
     opens = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int")
-    return (matches.distinct().withColumn("opens", opens).withColumn("passage", F.sum("opens").over(upto))
+    return (matches.distinct().unionByName(_shared_windows(suffixes, window)).withColumn("opens", opens).withColumn("passage", F.sum("opens").over(upto))
             .groupBy("doc_id", "passage").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"))
             .drop("passage"))
 
