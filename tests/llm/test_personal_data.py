@@ -9,7 +9,7 @@ import hashlib
 import random
 import re
 
-from turnstile.llm.personal_data import KINDS, fixed_spans, masked, span_report
+from turnstile.llm.personal_data import KINDS, fixed_spans, masked, mentions, span_report
 
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -59,6 +59,15 @@ def test_context_reveals_identifiers(spark):
     assert texts.count((53, "my contact is <email>", "x")) == 2
 
 
+def test_identifiers_in_runs_without_blanks():
+    row = '{"id":"QX-77812-B","to":"a1234567@b.example","old":"QX-77813-B"}'
+    for text in (row, row * 50, "会員番号QX-77812-Bと" + "長" * 300 + "QX-77813-Bです", "12345678," * 1000):
+        got = [m["surface"] for m in mentions(text, fixed_spans(text)) if not m["seed"]]
+        assert got == re.findall("QX-[0-9]+-B|12345678(?=,)", text)
+    for text in ("a" * 300_000, "1" * 300_000, "a1-" * 100_000, "-1" * 100_000, "a,1" * 100_000):
+        assert mentions(text, []) == []
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert span_report(docs).collect() == [] and masked(docs).collect() == []

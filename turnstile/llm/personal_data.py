@@ -35,10 +35,10 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD_END = re.compile(r"\S*")
-# What a learnt identifier looks like: 6 to 64 characters with three digits at least.
-_IDENTIFIER = re.compile(r"(?=(?:[A-Za-z_/+#-]*[0-9]){3})(?<![A-Za-z0-9_/+#-])[A-Za-z0-9][A-Za-z0-9_/+#-]{4,62}[A-Za-z0-9]"
-                         r"(?![A-Za-z0-9_/+#-])")
+# What a learnt identifier looks like: 6 to 64 characters with three digits at least, and none of these around it.
+_IDENTIFIER_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_/+#-")
+_IDENTIFIER_RUN = re.compile(r"[A-Za-z0-9_/+#-]*")
+_IDENTIFIER = re.compile(r"(?=(?:[A-Za-z_/+#-]*[0-9]){3})[A-Za-z0-9][A-Za-z0-9_/+#-]{4,62}[A-Za-z0-9]")
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -88,24 +88,22 @@ def _context(text: str, start: int) -> str | None:
 
 
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The seeds and the identifier-like words outside them, each with the words before it."""
+    """The seeds and all identifier-like words outside them, each with the words before it."""
     found = [{"start": s, "end": e, "surface": text[s:e], "context": _context(text, s), "seed": True}
              for s, _, e in spans]
     taken, free = 0, 0
     for digit in _DIGIT.finditer(text):
-        at = digit.start()
+        start = at = digit.start()
         if at < free:
             continue
-        while taken < len(spans) and spans[taken][2] <= at:
-            taken += 1
-        start = at
-        while start > free and not text[start - 1].isspace():
+        while start > free and text[start - 1] in _IDENTIFIER_CHARACTERS:
             start -= 1
-        free = _WORD_END.match(text, at).end()
-        word = _IDENTIFIER.search(text, start, free) if free - start <= 200 else None
-        if word and not (taken < len(spans) and spans[taken][0] < word.end()):
-            found.append({"start": word.start(), "end": word.end(), "surface": word[0],
-                          "context": _context(text, word.start()), "seed": False})
+        free = _IDENTIFIER_RUN.match(text, at).end()
+        while taken < len(spans) and spans[taken][2] <= start:
+            taken += 1
+        if _IDENTIFIER.fullmatch(text, start, free) and not (taken < len(spans) and spans[taken][0] < free):
+            found.append({"start": start, "end": free, "surface": text[start:free],
+                          "context": _context(text, start), "seed": False})
     return found
 
 
