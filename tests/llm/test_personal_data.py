@@ -59,6 +59,17 @@ def test_context_reveals_identifiers(spark):
     assert texts.count((53, "my contact is <email>", "x")) == 2
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    texts = [f"my contact is user{i}@mail.example and so on" for i in range(100)]
+    texts += [f"my contact is QX-{i}-B today" for i in range(77_000, 77_009)]
+    texts += [f"the member number QX-{i}-B again" for i in range(77_000, 77_010)]
+    texts += [f"a part number PN-{i}-C here" for i in range(88_000, 88_020)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in span_report(docs).collect()}
+    assert all(spans[i] == "identifier:18:28" for i in range(109, 119))
+    assert all(spans[i] == "" for i in range(119, 139))
+
+
 def test_identifiers_in_runs_without_blanks():
     row = '{"id":"QX-77812-B","to":"a1234567@b.example","old":"QX-77813-B"}'
     for text in (row, row * 50, "会員番号QX-77812-Bと" + "長" * 300 + "QX-77813-Bです", "12345678," * 1000):

@@ -5,7 +5,8 @@ the seeds from which further identifiers are learnt: the words that often stand
 before seeds form lexical patterns, and Spark scores the graph of patterns and
 the identifier-like words that they introduce. A pattern is trusted by the
 share of its instances that are known, an instance by the patterns that lead to
-it, and both are scored again in each of ``ROUNDS`` rounds.
+it, and both are scored again in each of ``ROUNDS`` rounds, so identifiers found
+in one round make further patterns trusted in the next.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from turnstile.sources.parquet import read_table
 KINDS = ("email", "ip", "card", "phone", "identifier")
 
 ROUNDS = 3
-# Different seeds that a pattern must introduce, and the scores from which patterns and instances are trusted.
+# Different seeds or trusted instances that a pattern must introduce, and the scores from which patterns and instances are trusted.
 LEAST_SEEDS = 5
 TRUSTED = 0.8
 CONTEXT_WORDS = 2
@@ -141,16 +142,18 @@ def learnt_identifiers(found: DataFrame) -> DataFrame:
     """Surfaces that trusted patterns introduce, from mentions (surface, context, seed)."""
     graph = stored(found.filter("context IS NOT NULL").groupBy("context", "surface").agg(F.max("seed").alias("seed")),
                    "pattern-graph")
-    # Only patterns that introduce enough seeds can ever be trusted.
-    seeded = graph.groupBy("context").agg(F.count_if("seed").alias("seeds")).filter(F.col("seeds") >= LEAST_SEEDS)
-    graph = stored(graph.join(seeded.select("context"), "context", "left_semi"), "pattern-graph")
-    scores = graph.select("surface", F.col("seed").cast("double").alias("score")).distinct()
+    # Patterns with fewer instances than that, known or not, can never be trusted.
+    wide = graph.groupBy("context").agg(F.count("*").alias("instances")).filter(F.col("instances") >= LEAST_SEEDS)
+    graph = stored(graph.join(wide.select("context"), "context", "left_semi"), "pattern-graph")
+    scores = graph.groupBy("surface").agg(F.max("seed").cast("double").alias("score"))
     for _ in range(ROUNDS):
-        patterns = (graph.join(scores, "surface").groupBy("context").agg(F.avg("score").alias("trust"))
-                    .filter(F.col("trust") >= TRUSTED))
-        doubt = F.sum(F.log1p(-F.least("trust", F.lit(0.999))))
+        patterns = (graph.join(scores, "surface").groupBy("context")
+                    .agg(F.avg("score").alias("trust"), F.count_if(F.col("score") >= TRUSTED).alias("known"))
+                    .filter((F.col("trust") >= TRUSTED) & (F.col("known") >= LEAST_SEEDS)).select("context", "trust"))
+        # Patterns that are not trusted add nothing; ``least`` alone would pass over their NULL.
+        doubt = F.sum(F.log1p(-F.least(F.coalesce("trust", F.lit(0.0)), F.lit(0.999))))
         scores = stored(graph.join(patterns, "context", "left").groupBy("surface").agg(
-            F.when(F.max("seed"), 1.0).otherwise(F.coalesce(1 - F.exp(doubt), F.lit(0.0))).alias("score")),
+            F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(doubt)).alias("score")),
             "instance-scores")
     seeds = graph.filter("seed").select("surface")
     return scores.filter(F.col("score") >= TRUSTED).join(seeds, "surface", "left_anti").select("surface")
