@@ -11,7 +11,8 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
-from turnstile import jobs
+from turnstile.plans import reports
+from turnstile.sources.parquet import read_star
 
 REPORTS = ["busiest_stations", "passengers_by_year", "passengers_by_line",
            "passengers_by_network", "interchange_stations", "quarterly_trend",
@@ -46,10 +47,19 @@ def _raw_fact_reaches(node) -> bool:
 
 
 def _plans(spark, name):
-    qe = getattr(jobs, name)(spark, data_dir("sf0.01"))._jdf.queryExecution()
+    return _plans_of(getattr(reports, name)(read_star(spark, data_dir("sf0.01"))))
+
+
+def _plans_of(df):
+    qe = df._jdf.queryExecution()
     return qe.optimizedPlan(), qe.executedPlan().toString()
 
 
+def _joins_of_raw_facts(logical) -> list[bool]:
+    """For every join of the plan, whether unaggregated fact rows reach it."""
+    return [any(_raw_fact_reaches(c) for c in _children(n)) for n in _walk(logical) if n.nodeName() == "Join"]
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_cartesian_product_or_python(spark, name):
     _, physical = _plans(spark, name)
@@ -62,10 +72,14 @@ def test_no_cartesian_product_or_python(spark, name):
 def test_fact_is_aggregated_before_any_join(spark, name):
     logical, _ = _plans(spark, name)
     assert any(_is_fact_scan(n) for n in _walk(logical))
-    joins = [n for n in _walk(logical) if n.nodeName() == "Join"]
-    assert joins
-    for join in joins:
-        assert not any(_raw_fact_reaches(c) for c in _children(join))
+    joins = _joins_of_raw_facts(logical)
+    assert joins and not any(joins)
+
+
+def test_a_join_of_raw_facts_is_noticed(spark):
+    star = read_star(spark, data_dir("sf0.01"))
+    raw = star.fact.join(star.dim_stations, "station_id").groupBy("station_name").sum("total_entry_exit")
+    assert any(_joins_of_raw_facts(_plans_of(raw)[0]))
 
 
 @pytest.mark.parametrize("name", FACT_REPORTS)
