@@ -38,44 +38,59 @@ LEAST_WORDS = 20
 SEED = 42
 
 BATCH_BYTES = 4_000_000
+# Distinct pieces of text whose words a task remembers.
+REMEMBERED = 300_000
 
 
 class Words:
-    """Words of texts, each distinct piece between ASCII white space cut once by the library."""
+    """The words of texts as lines with one space between words.
+
+    Words never cross ASCII white space, so each distinct piece between it is
+    cut by the library once and remembered for later texts.
+    """
 
     def __init__(self):
         self._split = Split(Regex(WORD_PATTERN), "removed", invert=True)
-
-    def __call__(self, texts: list[str]) -> list[list[bytes]]:
+        self._lines: dict[bytes, bytes] = {}
+
+    def _cut(self, pieces: list[bytes]) -> None:
+        joined = b" ".join(pieces).decode()
+        last = 0
+        words: list[list[str]] = [[]]
+        for word, (start, end) in self._split.pre_tokenize_str(joined):
+            # Pieces ended between this word and the one before it.
+            words += [[] for _ in range(joined.count(" ", last, start))]
+            words[-1].append(word)
+            last = end
+        lines = [" ".join(own).encode() for own in words]
+        self._lines.update(zip(pieces, lines + [b""] * (len(pieces) - len(lines)), strict=True))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self._lines) > REMEMBERED:
+            self._lines = {}
         pieces = [text.encode("utf-8", "replace").lower().split() for text in texts]
-        distinct = list(set(chain.from_iterable(pieces)))
-        joined = b" ".join(distinct).decode()
-        ends = np.cumsum([len(piece.decode()) + 1 for piece in distinct])
-        found = self._split.pre_tokenize_str(joined)
-        owner = np.searchsorted(ends, [start for _, (start, _) in found], side="right")
-        words: dict[bytes, list[bytes]] = {piece: [] for piece in distinct}
-        for (word, _), number in zip(found, owner.tolist(), strict=True):
-            words[distinct[number]].append(word.encode())
-        return [list(chain.from_iterable(map(words.__getitem__, own))) for own in pieces]
-
-
-def feature_buckets(words: list[bytes]) -> np.ndarray:
-    """The bucket of every run of one to LONGEST_RUN consecutive words, joined by one space."""
-    line = b" ".join(words)
-    ends = np.cumsum([len(word) + 1 for word in words], dtype=np.int64) - 1
-    starts = np.append(0, ends[:-1] + 1)[:len(words)]
-    first, last = starts.tolist(), ends.tolist()
-    sums = [crc32(line[start:end]) for size in range(LONGEST_RUN) for start, end in zip(first, last[size:])]
-    return (np.array(sums, dtype=np.int64) % BUCKETS).astype("<u2")
+        if new := set(chain.from_iterable(pieces)) - self._lines.keys():
+            self._cut(list(new))
+        return [b" ".join(filter(None, map(self._lines.__getitem__, own))) for own in pieces]
+
+
+def feature_buckets(line: bytes) -> tuple[int, np.ndarray]:
+    """Words of a line, and the bucket of every run of one to LONGEST_RUN consecutive words with their spaces."""
+    if not line:
+        return 0, np.empty(0, "<u2")
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+    starts, ends = [0, *(spaces + 1).tolist()], [*spaces.tolist(), len(line)]
+    sums = [crc32(line[start:end]) for size in range(LONGEST_RUN) for start, end in zip(starts, ends[size:])]
+    return len(starts), (np.array(sums, dtype=np.int64) % BUCKETS).astype("<u2")
 
 
 def features(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_words and buckets, two bytes for each feature."""
     def hashed(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
-        found = words([text or "" for text in batch.column(1).to_pylist()])
+        found = [feature_buckets(line) for line in words([text or "" for text in batch.column(1).to_pylist()])]
         return pa.RecordBatch.from_arrays(
-            [batch.column(0).cast(pa.int64()), pa.array([len(own) for own in found], pa.int64()),
-             pa.array([feature_buckets(own).tobytes() for own in found], pa.binary())], ["doc_id", "n_words", "buckets"])
+            [batch.column(0).cast(pa.int64()), pa.array([count for count, _ in found], pa.int64()),
+             pa.array([buckets.tobytes() for _, buckets in found], pa.binary())], ["doc_id", "n_words", "buckets"])
 
     return map_texts(docs, ["doc_id", "text"], "doc_id long, n_words long, buckets binary", hashed, Words, BATCH_BYTES)
 
