@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import publish, workspace
-from turnstile.operators import current, rollups
-from turnstile.plans import audits, reports
+from turnstile.operators import current, rollups, versions
+from turnstile.plans import audits, quality, reports, service
 from turnstile.sources import delivery
 from turnstile.sources.parquet import read_star, read_table
 
@@ -98,6 +98,36 @@ def station_yearly_growth(spark: SparkSession, base: str) -> DataFrame:
     return audits.station_yearly_growth(read_star(spark, base))
 
 
+def line_passengers_in_force(spark: SparkSession, base: str) -> DataFrame:
+    """Passengers per line and year, from stations that the line served at the time."""
+    return service.line_passengers_in_force(read_star(spark, base))
+
+
+def fewest_line_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The fewest line changes from the hub station to every other."""
+    return service.fewest_line_changes(read_star(spark, base))
+
+
+def station_versions(spark: SparkSession, base: str) -> DataFrame:
+    """When each name, network and night flag of a station held."""
+    return versions.station_versions(read_table(spark, base, "dim_stations"))
+
+
+def missing_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Periods without a passenger count between a station's others."""
+    return quality.missing_counts(read_star(spark, base))
+
+
+def unusual_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts far above or below what their station usually reports."""
+    return quality.unusual_counts(read_star(spark, base))
+
+
+def station_name_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Station names that may be spellings of one station."""
+    return quality.station_name_matches(read_star(spark, base))
+
+
 def _landing(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landing_lines")
 

@@ -44,16 +44,20 @@ def _period_totals(star: Star, period_totals: DataFrame | None) -> DataFrame:
     return period_totals if period_totals is not None else period_rollup(star.fact)
 
 
+def station_name_totals(star: Star, station_totals: DataFrame | None = None) -> DataFrame:
+    """Passenger totals over all time per station name: station_name, total_passengers."""
+    pairs = _station_totals(star, station_totals).select("station_id", "total_passengers").join(
+        star.dim_stations.select("station_id", "station_name"), "station_id")
+    return pairs.groupBy("station_name").agg(F.sum("total_passengers").alias("total_passengers"))
+
+
 def busiest_stations(star: Star, k: int = BUSIEST_STATIONS_K,
                      station_totals: DataFrame | None = None) -> DataFrame:
     """The ``k`` station names with the largest passenger totals over all time.
 
     Columns: station_name, total_passengers.
     """
-    pairs = _station_totals(star, station_totals).select("station_id", "total_passengers").join(
-        star.dim_stations.select("station_id", "station_name"), "station_id")
-    totals = pairs.groupBy("station_name").agg(F.sum("total_passengers").alias("total_passengers"))
-    return top_k(totals, "total_passengers", k, ["station_name"])
+    return top_k(station_name_totals(star, station_totals), "total_passengers", k, ["station_name"])
 
 
 def passengers_by_year(star: Star, period_totals: DataFrame | None = None) -> DataFrame:
@@ -161,23 +165,6 @@ GOLD_REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 GOLD_TABLES: tuple[str, ...] = tuple(GOLD_REPORTS)
 
-# Star tables each gold table reads. A gold table stays current while none of
-# its inputs receives rows, which lets an incremental refresh skip it.
-GOLD_INPUTS: dict[str, frozenset[str]] = {
-    "gold_busiest_stations": frozenset({"fact_passenger_entry_exit", "dim_stations"}),
-    "gold_passengers_by_year": frozenset({"fact_passenger_entry_exit", "dim_date"}),
-    "gold_passengers_by_line": frozenset({"fact_passenger_entry_exit", "fact_station_lines", "dim_lines"}),
-    "gold_passengers_by_network": frozenset({"fact_passenger_entry_exit", "dim_stations", "dim_networks"}),
-    "gold_interchange_stations": frozenset({"fact_station_lines", "dim_stations"}),
-    "gold_quarterly_trend": frozenset({"fact_passenger_entry_exit", "dim_date"}),
-    "gold_night_tube_analysis": frozenset({"fact_passenger_entry_exit", "dim_stations"}),
-}
-
-
-def affected_gold_tables(changed: set[str] | frozenset[str]) -> tuple[str, ...]:
-    """The gold tables, in publication order, that read any of the ``changed`` star tables."""
-    return tuple(t for t in GOLD_TABLES if GOLD_INPUTS[t] & set(changed))
-
 
 def gold_reports(star: Star, station_totals: DataFrame | None = None,
                  period_totals: DataFrame | None = None,
