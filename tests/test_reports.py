@@ -58,6 +58,18 @@ def test_top_k_limits_take_effect(spark):
     assert jobs.interchange_stations(spark, base).count() == 15
 
 
+# The tables that each report joins; rows missing from any other must not change it.
+INPUTS = {
+    "gold_busiest_stations": {"fact_passenger_entry_exit", "dim_stations"},
+    "gold_passengers_by_year": {"fact_passenger_entry_exit", "dim_date"},
+    "gold_passengers_by_line": {"fact_passenger_entry_exit", "fact_station_lines", "dim_lines"},
+    "gold_passengers_by_network": {"fact_passenger_entry_exit", "dim_stations", "dim_networks"},
+    "gold_interchange_stations": {"fact_station_lines", "dim_stations"},
+    "gold_quarterly_trend": {"fact_passenger_entry_exit", "dim_date"},
+    "gold_night_tube_analysis": {"fact_passenger_entry_exit", "dim_stations"},
+}
+
+
 @pytest.mark.parametrize("emptied", list(STAR_TABLES))
 def test_reports_read_only_their_declared_inputs(spark, emptied):
     star = read_star(spark, data_dir("odd"))
@@ -67,4 +79,4 @@ def test_reports_read_only_their_declared_inputs(spark, emptied):
     cut = {t: Counter(map(tuple, df.collect()))
            for t, df in reports.gold_reports(Star.from_tables(tables)).items()}
     changed = {t for t in reports.GOLD_TABLES if full[t] != cut[t]}
-    assert changed == set(reports.affected_gold_tables({emptied}))
+    assert changed == {table for table, inputs in INPUTS.items() if emptied in inputs}

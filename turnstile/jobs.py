@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile import publish, workspace
+from turnstile import fact_store, merging, publish, snapshots, workspace
 from turnstile.operators import current, rollups, versions
 from turnstile.plans import audits, quality, reports, service
 from turnstile.sources import delivery
-from turnstile.sources.parquet import read_star, read_table
+from turnstile.sources.parquet import read_star, read_table, table_path
+from turnstile.streaming import late_counts as late
 
 # Database the catalog job registers the gold tables in.
 GOLD_DATABASE = "ridership_gold"
@@ -189,6 +190,36 @@ def csv_gold_refresh(spark: SparkSession, base: str) -> DataFrame:
     return publish.csv_gold_refresh(_landing(spark, base), output)
 
 
+def delivery_merge_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The seven gold tables after the CSV delivery was merged into the Parquet star."""
+    output = workspace.new_work_dir(spark, "merged-star")
+    return merging.merge_delivery(read_star(spark, base), _landing(spark, base), f"{output}/star", f"{output}/gold")
+
+
+def gold_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Two snapshots of the gold tables, of the Parquet star and of the CSV delivery, compared by their totals."""
+    output = workspace.new_work_dir(spark, "gold-snapshots")
+    snapshots.publish_snapshot(spark, output, lambda folder: publish.gold_refresh(read_star(spark, base), folder))
+    snapshots.publish_snapshot(spark, output, lambda folder: publish.csv_gold_refresh(_landing(spark, base), folder))
+    return snapshots.snapshot_totals(spark, output)
+
+
+def corrected_fact_store(spark: SparkSession, base: str) -> DataFrame:
+    """The passenger counts stored by year as first delivered, then corrected by all later deliveries."""
+    first, later = fact_store.first_and_later(read_table(spark, base, fact_store.FACT))
+    store = fact_store.FactStore(spark, workspace.new_work_dir(spark, "fact-store"))
+    store.correct(first)
+    store.correct(later)
+    return store.counts()
+
+
+def late_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Passenger counts that arrived more than a year after their period ended, from the fact read as a stream."""
+    output = workspace.new_work_dir(spark, "late-counts")
+    return late.catch_up(late.fact_stream(spark, table_path(base, late.FACT)), read_table(spark, base, "dim_date"),
+                         f"{output}/counts", f"{output}/state")
+
+
 def parquet_overwrite(spark: SparkSession, base: str) -> DataFrame:
     """The busiest stations written twice to one folder, then read back."""
     folder = workspace.new_work_dir(spark, "busiest-stations")

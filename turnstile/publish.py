@@ -113,7 +113,8 @@ def _materialise(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _remove_folder(spark: SparkSession, folder: str) -> None:
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a work folder that the calling job made itself."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
@@ -161,7 +162,7 @@ def gold_refresh(star: Star, output: str, database: str | None = None,
     try:
         folders = publish_reports(spark, reports, output, database)
     finally:
-        _remove_folder(spark, work)
+        remove_folder(spark, work)
     return read_back_counts(spark, {t: folders[t] for t in GOLD_TABLES})
 
 
@@ -192,7 +193,7 @@ def csv_gold_refresh(landing: DataFrame, output: str, database: str | None = Non
         save_gold_table(loaded.quarantine, f"{output.rstrip('/')}/{QUARANTINE_TABLE}")
         return gold_refresh(loaded.star, output, database, busiest_k, interchange_k)
     finally:
-        _remove_folder(landing.sparkSession, staging)
+        remove_folder(landing.sparkSession, staging)
 
 
 def csv_folder_refresh(spark: SparkSession, delivery: str, output: str) -> DataFrame:
@@ -205,7 +206,7 @@ def csv_folder_refresh(spark: SparkSession, delivery: str, output: str) -> DataF
     try:
         csv_gold_refresh(read_delivery_files(spark, delivery, work), output)
     finally:
-        _remove_folder(spark, work)
+        remove_folder(spark, work)
     return (spark.read.parquet(gold_folder(output, QUARANTINE_TABLE))
             .select("file_path", "line_no", "line", "reason"))
 
@@ -224,7 +225,7 @@ def save_loaded_tables(landing: DataFrame, output: str, tables: tuple[str, ...]
         parts = {f"{t}.parquet": loaded.star.tables()[t] for t in tables}
         publish_reports(spark, {**parts, QUARANTINE_TABLE: loaded.quarantine}, output)
     finally:
-        _remove_folder(spark, staging)
+        remove_folder(spark, staging)
     rows = read_back_counts(spark, {t: gold_folder(output, f"{t}.parquet") for t in tables})
     rejected = (spark.read.parquet(gold_folder(output, QUARANTINE_TABLE)).groupBy("table_name")
                 .agg(F.count("*").alias("lines_rejected")))
