@@ -10,23 +10,24 @@ micro-batch goes through ``foreachBatch``:
    are deleted when the batch is done.
 2. The batch's fact rows are folded into the running fact rollups: version
    ``<id>`` is version ``<id> - 1`` plus this batch's rollups, re-aggregated.
+   Two folders take turns, so however long the stream runs and however often it
+   is restarted, only the last two versions exist.
    The rollups hold one row per station and per period, so a batch costs what
    its own lines and the rollups cost, never a rescan of earlier facts.
 3. The dimension and membership rows are kept as running versions as well:
    a batch that delivered such lines writes version ``<id>``, the newest
-   earlier version plus its own loaded rows; other batches reuse that
-   version. Reports therefore read one folder, not every batch's lines.
+   earlier version plus its own loaded rows, in place of the version before
+   that; other batches reuse the newest. Reports therefore read one folder, not every batch's lines.
 4. All seven gold tables are recomputed from the current rollups and all
    dimension and membership rows seen so far, and their folders replaced.
    Dimension lines that arrive after their facts therefore still apply, and
    nothing that an output folder held before remains.
 
-Every write of batch ``<id>`` replaces a folder that only batch ``<id>``
-writes, and its versions depend only on earlier versions, which are kept
-until a later batch has started, and on the batch's lines, which the source replays unchanged after a failure. So a batch
-that is run again after a stop (the checkpoint had not recorded it as done)
-gives the same result, and each delivered line counts exactly once, while
-lines repeated in the input count as often as they appear.
+A version depends only on the one before it, which stays until a later batch
+has started, and on the batch's lines, which the source replays unchanged after
+a failure. So a batch that is run again after a stop (the checkpoint had not
+recorded it as done) gives the same result, and each delivered line counts
+exactly once, while lines repeated in the input count as often as they appear.
 """
 
 from __future__ import annotations
@@ -65,13 +66,9 @@ def quarantine_folder(state: str) -> str:
     return f"{state.rstrip('/')}/quarantine"
 
 
-def rollup_folder(state: str, batch_id: int) -> str:
-    return f"{state.rstrip('/')}/rollups/v={batch_id}"
-
-
-def dimensions_folder(state: str, batch_id: int | None = None) -> str:
-    parent = f"{state.rstrip('/')}/dimensions"
-    return parent if batch_id is None else f"{parent}/v={batch_id}"
+def version_folder(state: str, kind: str, slot: int) -> str:
+    """One of the two folders that hold versions of the rollups or dimensions in turn."""
+    return f"{state.rstrip('/')}/{kind}/{slot}"
 
 
 def checkpoint_folder(state: str) -> str:
@@ -90,10 +87,19 @@ def delivery_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _write_version(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Replace the version in ``folder``. Its number is the name of an empty file, written last."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_version-{batch_id}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+
+
+def _versions(spark: SparkSession, state: str, kind: str) -> dict[int, str]:
+    """The complete versions and their folders."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{version_folder(state, kind, 0)[:-1]}[01]/_version-*")
+    statuses = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return {int(st.getPath().getName().split("-")[1]): st.getPath().getParent().toString() for st in (statuses or [])}
 
 
 def _fs_delete(spark: SparkSession, path: str) -> None:
@@ -123,23 +129,13 @@ def _dimension_schema() -> T.StructType:
                          if f.name in DIMENSION_TABLES or f.name == "table_name"])
 
 
-def _latest_dimensions(spark: SparkSession, state: str, before: int) -> int | None:
-    """The newest complete dimension version written by a batch before ``before``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{dimensions_folder(state)}/v=*/_SUCCESS")
-    statuses = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    versions = [int(st.getPath().getParent().getName()[2:]) for st in (statuses or [])]
-    earlier = [v for v in versions if v < before]
-    return max(earlier) if earlier else None
-
-
-def dimension_star(spark: SparkSession, state: str, version: int) -> Star:
-    """The dimension and membership rows of a dimension version, with an empty fact.
+def dimension_star(spark: SparkSession, folder: str) -> Star:
+    """The dimension and membership rows of the version in ``folder``, with an empty fact.
 
     The fact is left empty because the reports of a batch read it only
     through the running rollups.
     """
-    dims = spark.read.schema(_dimension_schema()).parquet(dimensions_folder(state, version))
+    dims = spark.read.schema(_dimension_schema()).parquet(folder)
     tables = {t: dims.filter(F.col("table_name") == t).select(f"{t}.*") for t in DIMENSION_TABLES}
     tables[FACT] = spark.createDataFrame([], table_schema(FACT))
     return Star.from_tables(tables)
@@ -167,29 +163,18 @@ class BatchApplier:
                  busiest_k: int, interchange_k: int):
         self.state, self.output, self.database = state, output, database
         self.busiest_k, self.interchange_k = busiest_k, interchange_k
-        self.written_versions: list[int] = []
-        self.written_dimensions: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = f"{self.state.rstrip('/')}/parsed/{batch_id}-{uuid.uuid4().hex[:12]}"
         try:
             parse_delivery(batch).write.partitionBy("table_name").parquet(folder)
-            prior = self._apply(spark, folder, batch_id)
+            self._apply(spark, folder, batch_id)
         finally:
             _fs_delete(spark, folder)
 
-        # Versions this run wrote and no later batch reads any more.
-        for old in [v for v in self.written_versions if v < batch_id - 1]:
-            _fs_delete(spark, rollup_folder(self.state, old))
-            self.written_versions.remove(old)
-        # A replay of this batch reads ``prior`` again; older versions are done with.
-        for old in [v for v in self.written_dimensions if prior is not None and v < prior]:
-            _fs_delete(spark, dimensions_folder(self.state, old))
-            self.written_dimensions.remove(old)
-
-    def _apply(self, spark: SparkSession, folder: str, batch_id: int) -> int | None:
-        """Publish what the parsed lines of ``folder`` lead to; returns the dimension version built upon."""
+    def _apply(self, spark: SparkSession, folder: str, batch_id: int) -> None:
+        """Publish what the parsed lines of ``folder`` lead to."""
         parsed = spark.read.schema(stored_parse_schema()).parquet(folder)
         (parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
          .write.mode("overwrite").parquet(f"{quarantine_folder(self.state)}/batch_id={batch_id}"))
@@ -199,13 +184,11 @@ class BatchApplier:
         with ThreadPoolExecutor(max_workers=2) as pool:
             rollups = pool.submit(inheritable_thread_target(spark)(self._write_rollups), parsed, batch_id)
             dimensions = pool.submit(inheritable_thread_target(spark)(self._current_dimensions), parsed, changed, batch_id)
-            current = rollups.result()
-            dims, prior = dimensions.result()
+            current, dims = rollups.result(), dimensions.result()
         station_totals, period_totals = split_rollups(spark.read.parquet(current))
-        reports = gold_reports(dimension_star(spark, self.state, dims), station_totals,
+        reports = gold_reports(dimension_star(spark, dims), station_totals,
                                period_totals, self.busiest_k, self.interchange_k)
         publish.publish_reports(spark, reports, self.output, self.database)
-        return prior
 
     def _write_rollups(self, parsed: DataFrame, batch_id: int) -> str:
         """Write rollup version ``batch_id``: version ``batch_id - 1`` plus the batch's facts."""
@@ -213,19 +196,16 @@ class BatchApplier:
         facts = parsed.filter((F.col("table_name") == FACT) & F.col("reason").isNull()).select(f"{FACT}.*")
         previous = None
         if batch_id > 0:
-            before = rollup_folder(self.state, batch_id - 1)
-            if not _fs_exists(spark, f"{before}/_SUCCESS"):
+            before = _versions(spark, self.state, "rollups").get(batch_id - 1)
+            if before is None:
                 raise RuntimeError(f"rollups of batch {batch_id - 1} missing under {self.state}")
             previous = spark.read.parquet(before)
-        current = rollup_folder(self.state, batch_id)
-        _add_rollups(previous, fact_rollups(facts)).write.mode("overwrite").parquet(current)
-        self.written_versions.append(batch_id)
+        current = version_folder(self.state, "rollups", batch_id % 2)
+        _write_version(_add_rollups(previous, fact_rollups(facts)), current, batch_id)
         return current
 
-    def _current_dimensions(self, parsed: DataFrame, changed: set[str],
-                            batch_id: int) -> tuple[int, int | None]:
-        """The dimension version holding every dimension and membership row so
-        far, and the earlier version it was built from (or reused).
+    def _current_dimensions(self, parsed: DataFrame, changed: set[str], batch_id: int) -> str:
+        """The folder that holds every dimension and membership row so far.
 
         A batch that delivered such lines writes version ``batch_id``: the
         newest earlier version plus its own loaded rows. Other batches reuse
@@ -233,18 +213,17 @@ class BatchApplier:
         rather than from every batch's lines.
         """
         spark = parsed.sparkSession
-        prior = _latest_dimensions(spark, self.state, batch_id)
+        earlier = {v: folder for v, folder in _versions(spark, self.state, "dimensions").items() if v < batch_id}
+        prior = earlier[max(earlier)] if earlier else None
         if prior is not None and not changed & set(DIMENSION_TABLES):
-            return prior, prior
+            return prior
         own = parsed.filter(F.col("table_name").isin(*DIMENSION_TABLES) & F.col("reason").isNull())
         rows = own.select(*DIMENSION_TABLES, "table_name")
         if prior is not None:
-            rows = spark.read.schema(_dimension_schema()).parquet(
-                dimensions_folder(self.state, prior)).unionByName(rows)
-        rows.write.mode("overwrite").parquet(dimensions_folder(self.state, batch_id))
-        if batch_id not in self.written_dimensions:
-            self.written_dimensions.append(batch_id)
-        return batch_id, prior
+            rows = spark.read.schema(_dimension_schema()).parquet(prior).unionByName(rows)
+        current = version_folder(self.state, "dimensions", 1 if prior is not None and prior.endswith("/0") else 0)
+        _write_version(rows, current, batch_id)
+        return current
 
 
 def start(lines: DataFrame, output: str, state: str, database: str | None = None,
