@@ -218,3 +218,14 @@ def test_random_lines_equal_brute_force(spark, seed):
     assert Counter(tuple(r) for r in delivery.width_check(landing).collect()) == want_widths
     got = delivery.quarantine_summary(landing)
     assert Counter(tuple(r) for r in got.collect()) == _expected_quarantine_summary(lines)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("table", STAR_TABLES)
+def test_stored_rows_of_a_load(spark, table, folder):
+    base = data_dir(folder)
+    lines = [tuple(r) for r in spark.read.parquet(f"{base}/landing_lines.parquet").select("file_path", "line_no", "line").collect()]
+    stored = getattr(jobs, f"load_{table}")(spark, base)
+    assert stored.schema == table_schema(table)
+    plain = lambda row: tuple(v.replace(tzinfo=None) if hasattr(v, "tzinfo") else v for v in row)
+    assert Counter(plain(r) for r in stored.collect()) == Counter(map(plain, _expected(lines, table)[0]))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from turnstile.sources.delivery import read_delivery_files
 
 
@@ -26,3 +28,13 @@ def test_lines_have_exact_places(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted(tuple(r) for r in rows) == sorted(
         (name, k, line) for name, lines in files.items() if name != "other/skipped.csv" for k, line in enumerate(lines, 1))
+
+
+@pytest.mark.parametrize("name", ["_late.csv", ".late.csv"])
+def test_files_that_would_be_skipped_are_reported(spark, scratch, name):
+    os.makedirs(f"{scratch}/in/dim_lines")
+    for file in ("a.csv", name, "_SUCCESS"):
+        with open(f"{scratch}/in/dim_lines/{file}", "w", encoding="utf-8") as out:
+            out.write("1,Red,,,,\n")
+    with pytest.raises(ValueError, match="late.csv"):
+        read_delivery_files(spark, f"{scratch}/in", f"{scratch}/work")

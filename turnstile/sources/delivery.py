@@ -287,11 +287,16 @@ def read_delivery_files(spark: SparkSession, base: str, work: str) -> DataFrame:
     Files are read in splits, so their size doesn't matter. A line's number is
     its place in its split after the lines of the earlier ones. The lines are
     first written to ``work``, a fresh shared folder that the result reads, so
-    that places are taken once. Spark skips files named with a leading dot or
-    underscore. Columns: file_path (below ``base``), line_no, line.
+    that places are taken once. Spark would skip files named with a leading dot
+    or underscore without a word; ``*.csv`` files with such names raise
+    ``ValueError``. Columns: file_path (below ``base``), line_no, line.
     """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
-    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hidden = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"{{{','.join(STAR_TABLES)}}}/[._]*.csv"))
+    if hidden:
+        raise ValueError(f"Spark reads no files with such names: {', '.join(status.getPath().toString() for status in hidden)}")
+    root = files.makeQualified(path).toUri().getPath()
     # File paths come as URIs, in which a plus sign stands for itself.
     decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     below = F.substr(F.regexp_replace(decoded, r"^[A-Za-z][^:/]*:(//[^/]*)?", ""), F.lit(len(root.rstrip("/")) + 2))
