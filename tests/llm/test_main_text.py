@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from tests.conftest import data_dir
 from turnstile.llm.main_text import best_run, extract, learn_costs, main_text, page_texts
 
@@ -43,6 +45,42 @@ def test_best_run_equals_trying_all():
         assert sum(scores[start:end]) == max([0] + [sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1)])
 
 
+def test_names_that_only_look_like_page_furniture():
+    text = f"<h1>Roof</h1><p>{WORDS}</p>"
+    for page, found in {
+        f'<body class="search"><div class="site no-sidebar">{text}</div></body>': f"Roof\n\n{WORDS}",
+        f'<div><h2 id="search">Search</h2><p>{WORDS}</p><h2 id="alert-levels">Alerts</h2><p>{WORDS}</p></div>':
+            f"Search\n\n{WORDS}\n\nAlerts\n\n{WORDS}",
+        f'<div><p title="a hidden gem">{WORDS}</p></div><div hidden>{WORDS} {WORDS}</div>': WORDS,
+    }.items():
+        assert main_text(page, {}) == found
+
+
+def test_learnt_weights_change_results(spark):
+    box = f'<div class="box"><p>{WORDS} {WORDS}</p></div>'
+    page = f'<body>{box}<div class="story"><p>{WORDS}</p></div></body>'
+    everything = f"{WORDS} {WORDS}\n\n{WORDS}"
+    assert main_text(page, {}) == everything  # nothing is known of boxes yet
+    labelled = f'<body>{box}<article><div class="story"><p>{WORDS}</p></div><div class="comments">{WORDS}</div></article></body>'
+    rows = [(n, str(n), labelled) for n in range(10)]
+    costs = learn_costs(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert main_text(page, costs) == WORDS
+    assert main_text(labelled, costs) == WORDS
+    few = learn_costs(spark.createDataFrame(rows[:4], "page_id long, url string, html string"))
+    assert main_text(page, few) == everything
+
+
+@pytest.mark.parametrize("marked", [True, False])
+def test_articles_are_found_with_and_without_their_marks(spark, marked):
+    """The marks of all pages, or none, teach the weights; no page to extract from has any."""
+    rows = [(r.page_id, r.url, r.html) for r in spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet").collect()]
+    plain = [(i, u, re.sub(r"</?article>", "", h)) for i, u, h in rows]
+    costs = learn_costs(spark.createDataFrame(rows if marked else plain, "page_id long, url string, html string"))
+    for (_, _, html), (_, _, bare) in zip(rows, plain, strict=True):
+        article = re.search(r"<article>(.*?)</article>", html, re.DOTALL)[1]
+        assert main_text(bare, costs) == main_text(f"<article>{article}</article>", {})
+
+
 def test_pages_table(spark):
     base = data_dir("sf0.01")
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{base}/pages.parquet").collect()}

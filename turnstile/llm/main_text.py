@@ -1,9 +1,13 @@
 """The main text of web pages, as the best-scoring run of words and tags.
 
 A page is read as a sequence in which words score positive and tags negative.
-One linear scan finds the contiguous run with the highest sum. Each tag costs
-more the more often it stands outside the article in labelled pages; pages
-that mark their article with ``<article>`` or ``<main>`` are the labels.
+One linear scan finds the contiguous run with the highest sum. Pages that mark
+their article with ``<article>`` or ``<main>`` are the labels from which the
+weights are learnt: each tag costs more the more often it stands outside the
+article. The same goes for the names that elements have as class, id or role:
+words in an element whose name stands beside articles, such as ``sidebar``, score
+negative, and those in one that belongs to articles cost no tags. The innermost
+element with such a name decides.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from turnstile.sources.parquet import read_table
 SAMPLE_PAGES = 2000
 # Words that a tag costs if it never stands in an article.
 TAG_COST = 5.0
+# Pages that must have a class, id or role for it to count.
+LEAST_PAGES = 5
 # Weight of the assumption below, in occurrences of a tag.
 ASSUMED = 5
 
@@ -33,34 +39,50 @@ TEXT_TAGS = frozenset("""article b blockquote br code em figcaption figure h1 h2
 # Elements that start and end a block of text.
 BLOCK_TAGS = frozenset("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul""".split())
+HIDDEN = "hidden"
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text of the page.
 RAW_TAGS = frozenset("iframe noscript object script style svg template textarea title".split())
-# Elements beside the article, and names in class, id and role that mark such elements.
-SIDE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
+ARTICLE_TAGS = frozenset(("article", "main"))
+
+# Elements taken to stand beside articles, and names taken to mark such elements, until labelled pages say otherwise.
+SIDE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 SIDE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies dialog disqus footer form header masthead menu modal nav navbar navigation newsletter
     notice notices popup promo promoted related respond search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split())
-ARTICLE_TAGS = frozenset(("article", "main"))
+# In a name such as no-sidebar these say that the element is something else.
+DENIALS = frozenset("has no not with without".split())
+# These elements are text, whatever their names are.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Share of words outside articles from which on a name says beside, and up to which it says inside.
+BESIDE, INSIDE = 0.9, 0.1
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
                     r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/?$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTES = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NAME_PARTS = re.compile(r"[a-z]+|[0-9]+")
 
 
-def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is a menu, notice, advert, form, comment section or the like."""
-    if name in SIDE_TAGS or name == "header" and not in_article:
-        return True
-    if not attributes or name in ("html", "body", *ARTICLE_TAGS):
-        return False
-    if _HIDDEN.search(attributes):
+def _names(tag: str, attributes: str) -> list[str]:
+    """What an element is called: its tag if that can stand beside or around articles, and ``.name`` for class, id and role."""
+    found = [tag] if tag in SIDE_TAGS or tag in ARTICLE_TAGS else []
+    if attributes and tag not in HEADINGS and tag not in ("html", "body"):
+        for name, *values in _ATTRIBUTES.findall(attributes):
+            name, value = name.lower(), "".join(values).lower()
+            if name in ("class", "id", "role"):
+                found += [f".{own}" for own in value.split()]
+            elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
+                found.append(HIDDEN)
+    return found
+
+
+def _is_side(name: str) -> bool:
+    """Whether a name is taken to mark elements beside articles."""
+    if name in SIDE_TAGS or name == HIDDEN:
         return True
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not SIDE_NAMES.isdisjoint(_NAME_PARTS.findall(names))
+    parts = _NAME_PARTS.findall(name) if name[0] == "." else ()
+    return not SIDE_NAMES.isdisjoint(parts) and DENIALS.isdisjoint(parts)
 
 
 @dataclass
@@ -68,39 +90,38 @@ class Page:
     """A page as scored events (tag name or number of words) and blocks of text."""
 
     events: list[str | int] = field(default_factory=list)
+    names: list[tuple[tuple[str, ...], ...]] = field(default_factory=list)  # per event: those of the open elements, the innermost last
+    within: list[int | None] = field(default_factory=list)  # per event: open elements around the article; None outside it
     blocks: list[str] = field(default_factory=list)
-    block_events: list[int] = field(default_factory=list)  # the event of each block's first words
-    articles: list[tuple[int, int] | None] = field(default_factory=list)  # depth and place of the article around each block
-    labelled: list[bool] = field(default_factory=list)  # per event: inside an article
+    block_events: list[list[int]] = field(default_factory=list)  # the events of each block's words
 
 
 def parse(source: str) -> Page:
     """Read markup leniently: missing and surplus end tags are allowed."""
-    page, stack, text = Page(), [], []
-    article, first = None, 0
+    page, stack, text, own = Page(), [], [], []
+    article = None  # number of named elements around it, and its depth
 
     def close_block() -> None:
-        nonlocal first
         joined = " ".join("".join(text).split())
         if joined:
             page.blocks.append(joined)
-            page.block_events.append(first)
-            page.articles.append(article)
+            page.block_events.append(own.copy())
         text.clear()
+        own.clear()
 
     def add(event: str | int) -> None:
         page.events.append(event)
-        page.labelled.append(article is not None)
+        page.names.append(stack[-1][1] if stack else ())
+        page.within.append(article and article[0])
 
     at = 0
     while at < len(source):
         tag = _TOKEN.search(source, at)
         words = source[at:tag.start() if tag else len(source)]
-        if words and not (stack and stack[-1][1]):
+        if words:
             words = html.unescape(words)
             if count := len(words.split()):
-                if not any(text):
-                    first = len(page.events)
+                own.append(len(page.events))
                 add(count)
             text.append(words)
         if not tag:
@@ -117,7 +138,7 @@ def parse(source: str) -> Page:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
             if depth is not None:
                 del stack[depth:]
-                if article is not None and article[0] > depth:
+                if article is not None and article[1] > depth:
                     article = None
             add(name)
             continue
@@ -130,11 +151,13 @@ def parse(source: str) -> Page:
             del stack[max(k for k, entry in enumerate(stack) if entry[0] == "p"):]
         add(name)
         if name not in VOID_TAGS:
-            attributes = tag[3] or tag[6] or ""
-            beside = bool(stack and stack[-1][1]) or _is_beside(name, attributes, article is not None)
-            stack.append((name, beside))
-            if name in ARTICLE_TAGS and article is None and not beside:
-                article = (len(stack), at)
+            around = stack[-1][1] if stack else ()
+            names = tuple(_names(name, tag[3] or tag[6] or ""))
+            if article is not None and name == "header":
+                names = names[1:]  # the head of an article
+            stack.append((name, (*around, names) if names else around))
+            if name in ARTICLE_TAGS and article is None and not any(_is_side(n) for own_names in stack[-1][1] for n in own_names):
+                article = (len(around), len(stack))
     close_block()
     return page
 
@@ -151,48 +174,85 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return span
 
 
-def main_text(source: str | None, costs: dict[str, float]) -> str:
-    """Blocks of the best run, joined by an empty line; empty if there are no words.
-
-    A run that lies in a marked article takes in that article's other blocks.
-    """
-    page = parse(source or "")
-    start, end = best_run([event if isinstance(event, int) else -costs.get(event, _cost(event, 0, 0))
-                           for event in page.events])
-    inside = [start <= event < end for event in page.block_events]
-    marked = {article for article, own in zip(page.articles, inside, strict=True) if own}
-    if len(marked) == 1 and marked != {None}:
-        inside = [article in marked for article in page.articles]
-    return "\n\n".join(block for block, own in zip(page.blocks, inside, strict=True) if own)
-
-
-def _cost(tag: str, within: int, outside: int) -> float:
-    if tag in TEXT_TAGS:
+def _cost(name: str, within: int, outside: int) -> float:
+    """Words that a tag costs, or of which an element with the name has none in articles."""
+    if name in TEXT_TAGS or name in ARTICLE_TAGS:
         within += ASSUMED
-    else:
+    elif name[0] != "." or _is_side(name):
         outside += ASSUMED
-    return TAG_COST * outside / (within + outside)
+    return TAG_COST * outside / max(within + outside, 1)
+
+
+class _Sides:
+    """Whether words in elements of given names stand inside (1) or beside (-1) articles, or the names don't say (0)."""
+
+    def __init__(self, costs: dict[str, float]):
+        self._costs = costs
+        self._known: dict[tuple[tuple[str, ...], ...], int] = {(): 0}
+
+    def _of_element(self, names: tuple[str, ...]) -> int:
+        shares = [(self._costs[n] if n in self._costs else _cost(n, 0, 0)) / TAG_COST for n in names if n in self._costs or n[0] != "." or _is_side(n)]
+        return -1 if any(share >= BESIDE for share in shares) else int(any(share <= INSIDE for share in shares))
+
+    def __call__(self, names: tuple[tuple[str, ...], ...]) -> int:
+        if names not in self._known:
+            self._known[names] = self._of_element(names[-1]) or self(names[:-1])
+        return self._known[names]
+
+
+def main_text(source: str | None, costs: dict[str, float]) -> str:
+    """Blocks of the best run whose words score positive, joined by an empty line; empty if there are no words."""
+    page, side = parse(source or ""), _Sides(costs)
+    sides = [side(names) for names in page.names]
+    scores = [(event if own >= 0 else -event) if isinstance(event, int) else
+              0.0 if own > 0 else -costs.get(event, _cost(event, 0, 0)) for event, own in zip(page.events, sides, strict=True)]
+    start, end = best_run(scores)
+    return "\n\n".join(block for block, events in zip(page.blocks, page.block_events, strict=True)
+                       if any(start <= event < end and scores[event] > 0 for event in events))
+
+
+def _occurrences(page: Page) -> Counter:
+    """How often each tag, and how many words under each name, stand within the page's article and outside it."""
+    seen = Counter()
+    for event, names, around in zip(page.events, page.names, page.within, strict=True):
+        if isinstance(event, str):
+            if event not in ARTICLE_TAGS and not (around is not None and event in SIDE_TAGS):
+                seen[event, around is not None] += 1
+            continue
+        for depth, own in enumerate(names):
+            for name in own:
+                # Adverts and comments that a page has inside its article are no part of the text.
+                if name[0] == "." and not (around is not None and depth >= around and _is_side(name)):
+                    seen[name, around is not None] += event
+    return seen
 
 
 def learn_costs(pages: DataFrame, sample: int = SAMPLE_PAGES) -> dict[str, float]:
-    """Cost of each tag, from where it stands in pages that mark their article."""
+    """Cost of each tag and name, from where they stand in pages that mark their article.
+
+    Names that fewer than LEAST_PAGES of these pages have are left out.
+    """
     marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
     total = marked.count()
     chosen = marked.filter(F.pmod(F.xxhash64("url", "page_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, sample / max(total, 1)))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        seen = Counter()
+        seen, having = Counter(), Counter()
         for source in batch.column(0):
-            page = parse(source.as_py())
-            seen.update((e, own) for e, own in zip(page.events, page.labelled, strict=True) if isinstance(e, str))
+            own = _occurrences(parse(source.as_py()))
+            seen += own
+            having.update({name: 1 for name, _ in own})
         return pa.RecordBatch.from_arrays(
-            [pa.array([tag for tag, _ in seen], pa.string()), pa.array([own for _, own in seen], pa.bool_()),
-             pa.array(list(seen.values()), pa.int64())], ["tag", "within", "n"])
-
-    counts = map_texts(chosen, ["html"], "tag string, within boolean, n long", count)
-    rows = counts.groupBy("tag").agg(F.sum(F.when(F.col("within"), F.col("n")).otherwise(0)).alias("within"),
-                                     F.sum(F.when(F.col("within"), 0).otherwise(F.col("n"))).alias("outside")).collect()
-    return {r.tag: _cost(r.tag, r.within, r.outside) for r in rows}
+            [pa.array([name for name, _ in seen], pa.string()), pa.array([own for _, own in seen], pa.bool_()),
+             pa.array(list(seen.values()), pa.int64()), pa.array([having[name] for name, _ in seen], pa.int64())],
+            ["name", "within", "n", "pages"])
+
+    counts = map_texts(chosen, ["html"], "name string, within boolean, n long, pages long", count)
+    rows = (counts.groupBy("name").agg(F.sum(F.when(F.col("within"), F.col("n")).otherwise(0)).alias("within"),
+                                       F.sum(F.when(F.col("within"), 0).otherwise(F.col("n"))).alias("outside"),
+                                       F.sum("pages").alias("pages"))
+            .filter(~F.col("name").startswith(".") | (F.col("pages") >= LEAST_PAGES)).collect())
+    return {r.name: _cost(r.name, r.within, r.outside) for r in rows}
 
 
 def extract(pages: DataFrame, costs: dict[str, float]) -> DataFrame:
