@@ -31,6 +31,31 @@ def brute_force(docs, items):
     return found
 
 
+def test_reordered_and_edited_passages(spark):
+    """Halves and thirds swapped, words inserted, left out and replaced; all words are made up for the test."""
+    rng = random.Random(12)
+    text = lambda n: [rng.choice("abcdefghij") + str(rng.randrange(300)) for _ in range(n)]
+    items = [(i, " ".join(text(rng.randint(9, 70)))) for i in range(40)]
+    items += [(50 + i, f"{items[0][1]} {' '.join(text(3))}") for i in range(20)]  # items with a common beginning
+    docs = []
+    for i in range(240):
+        part = items[i % 60][1].split()
+        cut = rng.randrange(1, len(part))
+        edit = i // 60
+        if edit == 0:
+            part = part[cut:] + part[:cut]
+        elif edit == 1:
+            part[cut:cut] = text(rng.randint(1, 4))
+        elif edit == 2:
+            del part[cut:cut + rng.randint(1, 4)]
+        else:
+            part = part[int(len(part) * rng.choice((0.1, 0.15, 0.2, 0.25))):]
+        docs.append((i, " ".join(text(rng.randint(0, 40)) + part + text(rng.randint(0, 40)))))
+    found = benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    expected = brute_force(docs, items)
+    assert len(expected) > 100 and {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_passages_equal_every_window(spark):
     # Random words made up for the test; some texts hold whole, edited or half items.
     rng = random.Random(2)

@@ -1,18 +1,21 @@
 """Documents that hold passages of a benchmark, found with DataFrame functions only.
 
-Windows as long as a benchmark item are fingerprinted with SimHash over their
-words. A fingerprint is cut into one block more than the Hamming radius, so two
-fingerprints within the radius agree in at least one block; an equality join on
-blocks therefore finds all of them. A candidate is confirmed when its window
-holds ``SIMILARITY`` of the item's word shingles, weighted by their letters.
-
-Only windows that share a shingle with an item, at the place that it has in the
-item, are fingerprinted: no other window could be confirmed.
+A passage counts when a window as long as the benchmark item holds
+``SIMILARITY`` of the item's word shingles, weighted by their letters, in any
+order. Such a window can't lack all of an item's rarest shingles that together
+weigh more than the rest may be missing, so these lead to the places worth a
+look. Around them, the windows that hold enough of the item's shingles are
+fingerprinted with SimHash over their words. A fingerprint is cut into more
+blocks than the Hamming radius, so two fingerprints within the radius agree in
+at least one; an equality join on item and block finds them, and exact
+comparison of the shingles confirms them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.llm.tables import stored
@@ -22,10 +25,11 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 
 # Fingerprints have BLOCKS x BLOCK_BITS bits. A window that lacks a fifth of an
-# item's shingles differs in about 10 bits, with a standard deviation of 3.
-BLOCKS = 21
-BLOCK_BITS = 3
-RADIUS = BLOCKS - 1
+# item's words differs in about 13 bits, with a standard deviation of 3, an
+# unrelated one in about 31.
+BLOCKS = 31
+BLOCK_BITS = 2
+RADIUS = 25
 
 
 def words(text: Column) -> Column:
@@ -54,22 +58,38 @@ def _blocks(bits: str) -> Column:
                   f"k * {1 << BLOCK_BITS} + cast(shiftright({bits}, k * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1} as int))")
 
 
+def _runs(tokens: str, size: str) -> str:
+    """The runs of ``size`` words of an array, as strings in order."""
+    return (f"if(size({tokens}) < {size}, array(), transform(sequence(0, size({tokens}) - {size}), "
+            f"i -> array_join(slice({tokens}, i + 1, {size}), ' ')))")
+
+
+def _weight(strings: str) -> str:
+    return f"aggregate({strings}, 0, (sum, run) -> sum + length(run))"
+
+
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """Distinct items with at least one word: item_id, tokens, n_words, shingle_words and fingerprint."""
+    """Distinct items with at least one word: item (a number), item_id, n_words, shingle_words, runs (distinct
+    shingles as text), weight (their letters) and fingerprint."""
     tokens = benchmark.select("item_id", words(F.col("text")).alias("tokens")).filter(F.size("tokens") > 0).distinct()
-    return tokens.select("item_id", "tokens", F.size("tokens").alias("n_words"),
-                         F.least(F.size("tokens"), F.lit(SHINGLE_WORDS)).alias("shingle_words"),
-                         fingerprint("tokens").alias("fingerprint"))
+    size = F.least(F.size("tokens"), F.lit(SHINGLE_WORDS)).alias("shingle_words")
+    return (tokens.select("item_id", "tokens", F.size("tokens").alias("n_words"), size)
+            .withColumn("runs", F.array_distinct(F.expr(_runs("tokens", "shingle_words"))))
+            .select(F.monotonically_increasing_id().alias("item"), "item_id", "n_words", "shingle_words", "runs", "tokens",
+                    F.expr(_weight("runs")).alias("weight"), fingerprint("tokens").alias("fingerprint")))
 
 
-def _places(items: DataFrame, sizes: list[int]) -> DataFrame:
-    """Where each shingle stands in the items: shingle, n_words of the item and offset."""
+def _rare_shingles(items: DataFrame, sizes: list[int], similarity: float) -> DataFrame:
+    """Each item's shingles that the fewest items have, until a passage can't lack them all: shingle, item, n_words, shingle_words."""
     parts = [items.filter(F.col("shingle_words") == size)
-             .select("n_words", F.posexplode(shingles("tokens", size)).alias("offset", "shingle")) for size in sizes]
-    places = parts[0]
-    for part in parts[1:]:
-        places = places.unionByName(part)
-    return places.distinct()
+             .select("item", "n_words", "shingle_words", "weight", F.posexplode(shingles("tokens", size)).alias("at", "shingle"),
+                     F.expr(f"length(array_join(slice(tokens, at + 1, {size}), ' '))").alias("own")) for size in sizes]
+    every = reduce(DataFrame.unionByName, parts).drop("at").distinct()
+    common = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("items"))
+    before = Window.partitionBy("item").orderBy("items", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    return (every.join(common, "shingle").withColumn("before", F.coalesce(F.sum("own").over(before), F.lit(0)))
+            .filter(F.col("before") <= (1 - similarity) * F.col("weight") + 1e-6)
+            .select("shingle", "item", "n_words", "shingle_words"))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -85,54 +105,47 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     items = stored(benchmark_items(benchmark), "benchmark-items")
     # At most SHINGLE_WORDS different numbers.
     sizes = sorted(r.shingle_words for r in items.select("shingle_words").distinct().collect()) or [SHINGLE_WORDS]
-    places = stored(_places(items, sizes), "benchmark-shingles")
+    rare = stored(_rare_shingles(items, sizes, similarity), "benchmark-shingles")
 
     tokens = docs.select("doc_id", words(F.col("text")).alias("tokens"))
     runs = F.concat(*[F.transform(shingles("tokens", size), lambda shingle, at: F.struct(at.alias("at"), shingle.alias("shingle")))
                       for size in sizes]) if len(sizes) > 1 else None
     found = (tokens.select("doc_id", F.posexplode(shingles("tokens", sizes[0])).alias("at", "shingle")) if runs is None
              else tokens.select("doc_id", F.inline(runs)))
-    starts = (found.join(places, "shingle")
-              .select("doc_id", "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct())
+    # The words that a window with the shingle can start at or reach: nearly two items' length.
+    start = F.greatest(F.col("at") - F.col("n_words") + F.col("shingle_words"), F.lit(0)).alias("start")
+    places = found.join(rare, "shingle").select("doc_id", start, "item", "n_words").distinct()
     # Stored, so that Spark knows their size before it plans the join, and shuffles the texts only if they are many.
-    grouped = stored(starts.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows")),
-                     "benchmark-windows")
+    grouped = stored(places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "item", "n_words")).alias("places")),
+                     "benchmark-places")
     held = (docs.select("doc_id", "text").join(grouped, "doc_id")
-            .select("doc_id", words(F.col("text")).alias("tokens"), "windows"))
-    windows = held.select("doc_id", F.explode(F.expr(
-        "transform(windows, w -> struct(w.start as start, w.n_words as n_words, slice(tokens, w.start + 1, w.n_words) as held))"
-    )).alias("w")).select("doc_id", "w.*")
-    windows = windows.withColumn("window_bits", fingerprint("held"))
-
-    keys = items.select("item_id", "tokens", "n_words", "shingle_words", "fingerprint",
+            .select("doc_id", words(F.col("text")).alias("tokens"), "places"))
+    near = held.select("doc_id", F.explode(F.expr(
+        "transform(places, p -> struct(p.start as start, p.item as item, slice(tokens, p.start + 1, 2 * p.n_words) as near))"
+    )).alias("p")).select("doc_id", "p.*")
+
+    # A window can start at its first shingle of the item without losing any.
+    own = near.join(items.select("item", "n_words", "shingle_words", "runs", "weight"), "item").withColumn(
+        "letters", F.expr(f"transform({_runs('near', 'shingle_words')}, run -> if(array_contains(runs, run), length(run), 0))"))
+    enough = F.expr(f"""filter(sequence(0, greatest(size(letters), 1) - 1), i -> letters[i] > 0 and aggregate(
+        slice(letters, i + 1, n_words - shingle_words + 1), 0, (sum, own) -> sum + own) >= {similarity} * weight)""")
+    windows = (own.withColumn("i", F.explode(enough))
+               .select("doc_id", "item", (F.col("start") + F.col("i")).alias("start"), F.expr("slice(near, i + 1, n_words)").alias("held"))
+               .dropDuplicates(["doc_id", "item", "start"]).withColumn("window_bits", fingerprint("held")))
+
+    keys = items.select("item", "item_id", "n_words", "shingle_words", "runs", "weight", "fingerprint",
                         F.explode(_blocks("fingerprint")).alias("block"))
-    candidates = (windows.withColumn("block", F.explode(_blocks("window_bits"))).join(keys, ["n_words", "block"])
+    candidates = (windows.withColumn("block", F.explode(_blocks("window_bits"))).join(keys, ["item", "block"])
                   .filter(F.bit_count(F.col("window_bits").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
-                  .drop("block", "window_bits", "fingerprint").distinct())
-    weighed = candidates.withColumn("similarity", _shared_weight(sizes)).filter(F.col("similarity") >= similarity)
+                  .dropDuplicates(["doc_id", "item", "start"]))
+    shared = F.expr(f"{_weight('array_intersect(runs, ' + _runs('held', 'shingle_words') + ')')} / weight")
+    weighed = candidates.withColumn("similarity", shared).filter(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words"))
     return (weighed.groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", (-F.col("best.before")).cast("long").alias("start_word"),
                     F.col("best.n_words").cast("long").alias("n_words"), "best.similarity"))
 
 
-def _shared_weight(sizes: list[int]) -> Column:
-    """Share of the item's distinct shingles, by letters, that the window ``held`` has too."""
-    def runs(tokens: str, size: int) -> str:
-        return (f"if(size({tokens}) < {size}, array(), array_distinct(transform(sequence(0, size({tokens}) - {size}), "
-                f"i -> array_join(slice({tokens}, i + 1, {size}), ' '))))")
-
-    def weight(strings: str) -> str:
-        return f"aggregate({strings}, 0, (sum, run) -> sum + length(run))"
-
-    share = F.lit(None).cast("double")
-    for size in sizes:
-        both = f"array_intersect({runs('tokens', size)}, {runs('held', size)})"
-        share = F.when(F.col("shingle_words") == size,
-                       F.expr(f"{weight(both)} / {weight(runs('tokens', size))}")).otherwise(share)
-    return share
-
-
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """:func:`benchmark_passages` of the whole ``documents`` and ``benchmark`` tables of ``base``."""
     return benchmark_passages(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
