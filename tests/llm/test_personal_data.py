@@ -70,6 +70,33 @@ def test_found_identifiers_reveal_further_contexts(spark):
     assert all(spans[i] == "" for i in range(119, 139))
 
 
+def test_long_chains_of_discovery(spark):
+    """Each context introduces all identifiers of those before it, and some that only it reveals."""
+    texts = [f"my contact is user{i}@mail.example and so on" for i in range(400)]
+    known = list(range(77_000, 77_024))
+    texts += [f"my contact is QX-{i}-B today" for i in known]
+    for step in range(7):
+        new = range(80_000 + 100 * step, 80_000 + 100 * step + 2)
+        known += new
+        texts += [f"the level{step} number QX-{i}-B today" for i in known]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.spans for r in span_report(docs).collect())
+
+
+def test_whole_context_words():
+    text = f"{'w' * 300} {'L' * 90}id= ab12345 x{'y' * 200}:ab12346,ab12347"
+    found = {m["surface"]: m["context"] for m in mentions(text, [])}
+    other = {m["surface"]: m["context"] for m in mentions("v" + text, [])}
+    assert len(set(found.values())) == 3 and found["ab12345"] != other["ab12345"]
+    assert found["ab12346"] == other["ab12346"] and found["ab12347"] == other["ab12347"]
+    assert [m["context"] for m in mentions("one Two\tab12345 thr(ab12346", [])] == ["one two", "ab12345 thr("]
+
+
+def test_masked_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a@b.c", "k", 7, "s")], "doc_id long, text string, row_key string, found_spans int, spans string")
+    assert [tuple(r) for r in masked(docs).collect()] == [(1, "<email>", "k", 7, "s")] and masked(docs).columns == docs.columns
+
+
 def test_identifiers_in_runs_without_blanks():
     row = '{"id":"QX-77812-B","to":"a1234567@b.example","old":"QX-77813-B"}'
     for text in (row, row * 50, "会員番号QX-77812-Bと" + "長" * 300 + "QX-77813-Bです", "12345678," * 1000):

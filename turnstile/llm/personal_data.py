@@ -5,29 +5,32 @@ the seeds from which further identifiers are learnt: the words that often stand
 before seeds form lexical patterns, and Spark scores the graph of patterns and
 the identifier-like words that they introduce. A pattern is trusted by the
 share of its instances that are known, an instance by the patterns that lead to
-it, and both are scored again in each of ``ROUNDS`` rounds, so identifiers found
-in one round make further patterns trusted in the next.
+it. Identifiers found in one round make further patterns trusted in the next,
+until a round changes no score.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.tables import map_texts, stored
+from turnstile.llm.tables import map_texts, stored, stored_with
 from turnstile.sources.parquet import read_table
 
 # In the order in which spans that start together are listed; the last is for learnt identifiers.
 KINDS = ("email", "ip", "card", "phone", "identifier")
 
-ROUNDS = 3
 # Different seeds or trusted instances that a pattern must introduce, and the scores from which patterns and instances are trusted.
 LEAST_SEEDS = 5
 TRUSTED = 0.8
 CONTEXT_WORDS = 2
+# A longer context word is told from others by its digest.
+LONG_WORD = 64
 
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -82,16 +85,43 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _context(text: str, start: int) -> str | None:
-    """The words before a place, in lower case, if there are enough."""
-    before = text[max(0, start - 100):start].lower().split()[-CONTEXT_WORDS:]
-    return " ".join(before) if len(before) == CONTEXT_WORDS else None
+class _Contexts:
+    """The words before places of a text, which must be asked for from left to right.
+
+    The part of a word that stands before the place is a word too.
+    """
+
+    def __init__(self, text: str):
+        self._text = text
+        self._words = (word.span() for word in re.finditer(r"\S+", text))
+        self._next = next(self._words, None)
+        self._before: deque[tuple[int, int]] = deque(maxlen=CONTEXT_WORDS)
+        self._long, self._done, self._digest = -1, 0, None
+
+    def _word(self, start: int, end: int) -> str:
+        if end - start <= LONG_WORD:
+            return self._text[start:end].lower()
+        if start != self._long:
+            self._long, self._done, self._digest = start, start, blake2b(digest_size=16)
+        self._digest.update(self._text[self._done:end].lower().encode("utf-8", "replace"))
+        self._done = end
+        return f"#{self._digest.hexdigest()}"
+
+    def __call__(self, place: int) -> str | None:
+        """The last CONTEXT_WORDS words in lower case, if there are that many."""
+        while self._next and self._next[0] < place:
+            self._before.append(self._next)
+            self._next = next(self._words, None)
+        if len(self._before) < CONTEXT_WORDS:
+            return None
+        return " ".join(self._word(start, min(end, place)) for start, end in self._before)
 
 
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """The seeds and all identifier-like words outside them, each with the words before it."""
-    found = [{"start": s, "end": e, "surface": text[s:e], "context": _context(text, s), "seed": True}
-             for s, _, e in spans]
+    context = _Contexts(text)
+    found = [{"start": s, "end": e, "surface": text[s:e], "context": context(s), "seed": True} for s, _, e in spans]
+    context = _Contexts(text)
     taken, free = 0, 0
     for digit in _DIGIT.finditer(text):
         start = at = digit.start()
@@ -104,7 +134,7 @@ def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
             taken += 1
         if _IDENTIFIER.fullmatch(text, start, free) and not (taken < len(spans) and spans[taken][0] < free):
             found.append({"start": start, "end": free, "surface": text[start:free],
-                          "context": _context(text, start), "seed": False})
+                          "context": context(start), "seed": False})
     return found
 
 
@@ -146,15 +176,18 @@ def learnt_identifiers(found: DataFrame) -> DataFrame:
     wide = graph.groupBy("context").agg(F.count("*").alias("instances")).filter(F.col("instances") >= LEAST_SEEDS)
     graph = stored(graph.join(wide.select("context"), "context", "left_semi"), "pattern-graph")
     scores = graph.groupBy("surface").agg(F.max("seed").cast("double").alias("score"))
-    for _ in range(ROUNDS):
+    # Scores only rise from round to round; changes below a thousandth don't count.
+    reached, before = None, -1
+    while reached != before:
         patterns = (graph.join(scores, "surface").groupBy("context")
                     .agg(F.avg("score").alias("trust"), F.count_if(F.col("score") >= TRUSTED).alias("known"))
                     .filter((F.col("trust") >= TRUSTED) & (F.col("known") >= LEAST_SEEDS)).select("context", "trust"))
         # Patterns that are not trusted add nothing; ``least`` alone would pass over their NULL.
         doubt = F.sum(F.log1p(-F.least(F.coalesce("trust", F.lit(0.0)), F.lit(0.999))))
-        scores = stored(graph.join(patterns, "context", "left").groupBy("surface").agg(
-            F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(doubt)).alias("score")),
-            "instance-scores")
+        scores, sums = stored_with(
+            graph.join(patterns, "context", "left").groupBy("surface").agg(F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(doubt)).alias("score")),
+            "instance-scores", total=F.sum(F.floor(F.col("score") * 1000)))
+        reached, before = sums["total"], reached
     seeds = graph.filter("seed").select("surface")
     return scores.filter(F.col("score") >= TRUSTED).join(seeds, "surface", "left_anti").select("surface")
 
@@ -202,9 +235,10 @@ def masked(docs: DataFrame) -> DataFrame:
     def mask(texts, found):
         return texts.combine(found, _mask)
 
-    joined = docs.withColumn("row_key", row_key()).join(spans.withColumnRenamed("spans", "found_spans"), "row_key", "left")
-    text = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(mask("text", "found_spans"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    # The row is kept whole, so that none of its columns can clash with those of the spans.
+    joined = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")).join(spans, "row_key", "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(mask("row.text", "spans"))
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _mask(text: str | None, spans) -> str | None:
