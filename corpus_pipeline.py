@@ -3,7 +3,9 @@
 Each stage takes the documents that the one before it kept. Its result is
 written to the shared work folder and read back, so a lost executor costs no
 earlier stage. The documents have the columns doc_id, text, lang, source and
-n_chars; doc_id identifies them, and rows without one don't pass deduplication.
+n_chars, and may have others, which stay. A document is told from others by its
+doc_id and text together, so documents without a doc_id, and different ones that
+share it, are each treated by themselves.
 """
 
 from __future__ import annotations
@@ -19,23 +21,34 @@ from turnstile.sources.parquet import read_table
 COPY_PERCENT = 80
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as ``row``, with its text and a doc_id made of its id and text."""
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language, with ``lang`` set to the one their text shows."""
-    found = docs.withColumn("_found", language_id.predicted_language(language_id.learn(docs)))
-    return (found.filter(F.col("_found.lang_pred") != language_id.UNDETERMINED)
-            .withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns))
+    found = docs.select(F.struct("*").alias("row"), language_id.predicted_language(language_id.learn(docs)).alias("found"))
+    return (found.filter(F.col("found.lang_pred") != language_id.UNDETERMINED)
+            .select(F.col("row").withField("lang", F.col("found.lang_pred")).alias("row")).select("row.*"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs, COPY_PERCENT).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicates(keyed, COPY_PERCENT).select("doc_id", "component_id")
+    ids = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")
+    kept = (ids.join(groups.withColumnRenamed("doc_id", "key"), "key").groupBy("component_id").agg(first)
+            .select(F.col("first.key").alias("doc_id")))
+    return keyed.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the ``benchmark`` table of ``sf_dir``."""
-    found = decontamination.benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    found = decontamination.benchmark_passages(keyed, read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
