@@ -28,3 +28,19 @@ def test_stages_take_effect(spark):
     assert seen[2] == seen[3] == seen[4]
     text = next(r for r in docs.collect() if r.doc_id == 900_003)
     assert bytes(text.decoded).decode().endswith("write to <email>") and text.n_tokens == len(text.ids)
+
+
+def test_documents_without_or_with_shared_ids(spark):
+    """Such rows, made up for the test, are kept unless they are copies; other columns stay."""
+    base = data_dir("sf0.001")
+    texts = [r.text for r in spark.read.parquet(f"{base}/documents.parquet").filter("lang = 'en' AND n_chars > 500").orderBy("doc_id").limit(4).collect()]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (6, texts[0]), (7, texts[3] + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, n, n) for n, (i, t) in enumerate(rows)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, _found int, key int")
+    kept = corpus_pipeline.drop_copies(spark, docs, base)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[0])])
+    left = corpus_pipeline.drop_benchmarks(spark, docs, base)
+    assert left.columns == docs.columns and left.count() == len(rows)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), base).collect() == [], name
