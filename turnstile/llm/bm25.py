@@ -1,11 +1,13 @@
 """Exact top-k search by BM25, with queries run on every shard of an inverted index.
 
 Term and length statistics are counted over all documents first, so scores do
-not depend on the shards. Each task indexes its documents shard by shard. For
-a query it adds up the postings of rare terms, then bounds what frequent terms
-could still add, by their highest impact in each block of documents. Only
-documents that could enter the k best found so far are scored in full, so the
-result equals that of scoring everything.
+not depend on the shards. Each task indexes its documents shard by shard and
+answers many queries at once. As in block-max WAND, the highest impact of each
+term in each block of documents bounds what a block can score; blocks that
+can't reach the k best found so far are skipped for good. What is left is
+scored in full, so the result equals that of scoring everything. Rare terms are
+added up from their postings; for the terms that very many documents have, the
+bounds and the scores of all queries come from a matrix product.
 """
 
 from __future__ import annotations
@@ -28,10 +30,15 @@ K1, B = 1.2, 0.75
 
 # Queries that one pass over the documents answers.
 QUERY_BLOCK = 4096
+# Queries scored together, and text of a shard.
+TOGETHER = 256
+SHARD_BYTES = 8_000_000
 # Documents of a block with one bound per frequent term.
 BLOCK = 64
 # Terms in more than this share of a shard's documents are frequent.
-FREQUENT = 1 / 32
+FREQUENT = 1 / 16
+
+RESULT = "query_id long, doc_id long, score double"
 
 # ASCII characters other than letters and digits separate words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -74,7 +81,7 @@ def query_terms(queries: DataFrame) -> DataFrame:
                                           ["query_id", "term"])
 
     return map_texts(queries.filter(F.col("query_id").isNotNull()), ["query_id", "text"],
-                     "query_id long, term long", distinct)
+                     "query_id long, term long", distinct).distinct()
 
 
 @dataclass(frozen=True)
@@ -123,20 +130,38 @@ class Shard:
         self.dense[held[held >= 0], self.documents[held >= 0]] = self.impacts[held >= 0]
         self.bounds = self.dense.reshape(len(frequent), -1, BLOCK).max(axis=2)
 
-    def best(self, places: np.ndarray, least: float, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents that reach ``least`` and may be among the ``top`` best, with their scores."""
-        rows = self.row[places]
-        rare, rows = places[rows < 0], rows[rows >= 0]
-        starts, counts = self.starts[rare], self.starts[rare + 1] - self.starts[rare]
+    def best(self, queries: Queries, first: int, last: int, least: np.ndarray, top: int) -> tuple[np.ndarray, ...]:
+        """Query, document and score of all that may be among the ``top`` best, for the queries from ``first`` to before ``last``.
+
+        ``least`` is the score that a document must reach for each of them.
+        """
+        number = last - first
+        places = queries.places[queries.starts[first]:queries.starts[last]]
+        query = np.repeat(np.arange(number), np.diff(queries.starts[first:last + 1]))
+        frequent = self.row[places] >= 0
+        wanted = np.zeros((number, len(self.dense)))
+        wanted[query[frequent], self.row[places[frequent]]] = 1
+
+        rare, query = places[~frequent], query[~frequent]
+        counts = self.starts[rare + 1] - self.starts[rare]
         ends = np.cumsum(counts)
-        at = np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
-        scores = np.bincount(self.documents[at], self.impacts[at], self.size)
-        if self.size > top:
-            least = max(least, np.partition(scores, -top)[-top])
+        at = np.repeat(self.starts[rare] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+        width = self.dense.shape[1]
+        scores = np.bincount(np.repeat(query * width, counts) + self.documents[at], self.impacts[at], number * width)
+        scores = scores.reshape(number, width)
+
         # Rounding must not lose a document that equals the bound.
-        more = np.repeat(self.bounds[rows].sum(axis=0), BLOCK)[:self.size]
-        open_ = np.flatnonzero((scores + more >= least - 1e-6) & (scores + more > 0))
-        return open_, scores[open_] + self.dense[np.ix_(rows, open_)].sum(axis=0)
+        least = least - 1e-6
+        bounds = scores.reshape(number, -1, BLOCK).max(axis=2) + wanted @ self.bounds
+        reached = (bounds >= least[:, None]) & (bounds > 0)
+        asking, blocks = np.flatnonzero(reached.any(axis=1)), np.flatnonzero(reached.any(axis=0))
+        documents = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        scores = scores[np.ix_(asking, documents)] + wanted[asking] @ self.dense[:, documents]
+        least = np.maximum(least[asking], 1e-9)
+        if len(documents) > top:
+            least = np.maximum(least, np.partition(scores, -top, axis=1)[:, -top] - 1e-6)
+        own, found = np.nonzero(scores >= least[:, None])
+        return first + asking[own], documents[found], scores[own, found]
 
 
 def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
@@ -154,13 +179,11 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     blocks = -(-number // QUERY_BLOCK)
     asked = stored(asked.join(statistics.select("term", "documents"), "term")
                    .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(max(blocks, 1)))), "query-terms")
-    parts = [_search_block(docs, Queries.build(asked.filter(F.col("block") == block).drop("block").toArrow().to_pandas(),
-                                               totals.documents, totals.words), top) for block in range(blocks)]
-    if not parts:  # no query has a word of the documents
-        return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
+    found = docs.sparkSession.createDataFrame([], RESULT)
+    for block in range(blocks):
+        # One block's terms at a time are sent to the driver and on to the tasks.
+        own = asked.filter(F.col("block") == block).drop("block").toArrow().to_pandas()
+        found = found.unionByName(stored(_search_block(docs, Queries.build(own, totals.documents, totals.words), top), "found-documents"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
             .select("query_id", "rank", "doc_id", "score"))
@@ -172,25 +195,30 @@ def _search_block(docs: DataFrame, queries: Queries, top: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = shared.value
-        scores = np.full((len(asked.ids), top), -1.0)
-        ids = np.full((len(asked.ids), top), np.iinfo(np.int64).max)
+        number = len(asked.ids)
+        scores = np.full((number, top), -1.0)
+        ids = np.full((number, top), np.iinfo(np.int64).max)
         for batch in batches:
-            for part in text_parts(batch):
+            for part in text_parts(batch, SHARD_BYTES):
                 shard = Shard(part.column(1).to_pylist(), asked)
                 documents = part.column(0).cast(pa.int64()).to_numpy()
-                for k in range(len(asked.ids)):
-                    found, score = shard.best(asked.places[asked.starts[k]:asked.starts[k + 1]], scores[k, -1], top)
-                    if len(found):
-                        all_scores = np.append(scores[k], np.round(score, 6))
-                        all_ids = np.append(ids[k], documents[found])
-                        order = np.lexsort((all_ids, -all_scores))[:top]
-                        scores[k], ids[k] = all_scores[order], all_ids[order]
+                for first in range(0, number, TOGETHER):
+                    last = min(first + TOGETHER, number)
+                    query, place, score = shard.best(asked, first, last, scores[first:last, -1], top)
+                    # The best so far and the new ones in order, of which each query keeps the first.
+                    query = np.concatenate((np.repeat(np.arange(first, last), top), query))
+                    score = np.concatenate((scores[first:last].ravel(), np.round(score, 6)))
+                    own = np.concatenate((ids[first:last].ravel(), documents[place]))
+                    order = np.lexsort((own, -score, query))
+                    starts = np.searchsorted(query[order], np.arange(first, last))
+                    chosen = order[starts[:, None] + np.arange(top)]
+                    scores[first:last], ids[first:last] = score[chosen], own[chosen]
         query, place = np.nonzero(scores > 0)
         yield pa.RecordBatch.from_arrays([pa.array(asked.ids[query]), pa.array(ids[query, place]),
                                           pa.array(scores[query, place])], ["query_id", "doc_id", "score"])
 
     rows = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    return rows.mapInArrow(run, "query_id long, doc_id long, score double")
+    return rows.mapInArrow(run, RESULT)
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
