@@ -9,12 +9,14 @@ follow and by those that go before, and neighbours are compared in both
 directions. In texts made of frequent lines, documents that share less may stand
 between two that share a passage, so the windows of ``WINDOW`` words around the
 kept suffixes are also looked up by their hash: every one that two documents
-have belongs to a passage.
+have belongs to a passage. Documents with the same words are one document for all
+of this: they share the whole text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -46,16 +48,26 @@ def minimisers(words: np.ndarray, window: int = WINDOW, gram: int = GRAM) -> tup
     return places, hashes[places]
 
 
-def _grams(docs: DataFrame, window: int) -> DataFrame:
-    """Every kept suffix: its gram, doc_id and place."""
+def _profiles(docs: DataFrame, window: int) -> DataFrame:
+    """Per document: doc_id, n_words, a digest of its words, and the kept suffixes (gram and place)."""
     def select(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [minimisers(_words(text.as_py()), window) for text in batch.column(1)]
-        ids = np.repeat(batch.column(0).cast(pa.int64()).to_numpy(), [len(p) for p, _ in found])
+        counts, digests, grams, places = [], [], [], []
+        for text in batch.column(1):
+            words = _words(text.as_py())
+            place, gram = minimisers(words, window)
+            counts.append(len(words))
+            digests.append(blake2b(b" ".join((text.as_py() or "").encode("utf-8", "replace").split()), digest_size=16).digest())
+            grams.append(gram)
+            places.append(place)
+        offsets = np.cumsum([0, *map(len, grams)]).astype(np.int32)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([h for _, h in found]).view(np.int64)), pa.array(ids),
-             pa.array(np.concatenate([p for p, _ in found]), pa.int32())], ["gram", "doc_id", "place"])
+            [batch.column(0).cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+             pa.ListArray.from_arrays(offsets, np.concatenate(grams).view(np.int64)),
+             pa.ListArray.from_arrays(offsets, np.concatenate(places).astype(np.int32))],
+            ["doc_id", "n_words", "digest", "grams", "places"])
 
-    return map_texts(docs, ["doc_id", "text"], "gram long, doc_id long, place int", select)
+    return map_texts(docs, ["doc_id", "text"],
+                     "doc_id long, n_words long, digest binary, grams array<long>, places array<int>", select)
 
 
 def _suffixes(texts: DataFrame, window: int) -> DataFrame:
@@ -183,7 +195,14 @@ def shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     as one document, of which one text is read.
     """
     docs = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    grams = stored(_grams(docs, window), "minimisers")
+    profiles = stored(_profiles(docs, window).filter(F.col("n_words") >= window), "minimisers")
+    # Of equal texts only the first document is compared; its copies are found with it.
+    equal = stored(profiles.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "equal-texts")
+    copies = (profiles.join(equal.filter("first < last").select("digest"), "digest", "left_semi")
+              .select("doc_id", F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end")))
+    grams = (profiles.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+             .select("doc_id", F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("places").alias("place")))))
+    grams = stored(grams.toDF("doc_id", "gram", "place"), "minimisers")
     shared = grams.groupBy("gram").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     places = (grams.join(shared.select("gram"), "gram").groupBy("doc_id").agg(F.collect_set("place").alias("places")))
     texts = docs.join(places, "doc_id").dropDuplicates(["doc_id"])
@@ -195,7 +214,8 @@ def shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("start", "end")
     opens = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int")
-    return (matches.distinct().unionByName(_shared_windows(suffixes, window)).withColumn("opens", opens).withColumn("passage", F.sum("opens").over(upto))
+    found = matches.distinct().unionByName(_shared_windows(suffixes, window)).unionByName(copies)
+    return (found.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(upto))
             .groupBy("doc_id", "passage").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"))
             .drop("passage"))
 
