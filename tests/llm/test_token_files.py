@@ -9,7 +9,9 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from turnstile.llm.token_files import END_ID, TOKENIZER_FILE, WordTokenizer, read_token_files, write_token_files
+from turnstile.llm.token_files import (
+    END_ID, TOKENIZER_FILE, WordTokenizer, count_token, read_token_files, token_places, tokens_at, write_token_files,
+)
 from turnstile.llm.wavelet import WaveletMatrix
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -17,7 +19,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 def test_wavelet_matrix_answers():
     rng = np.random.default_rng(0)
-    for size in (0, 1, 7, 8, 1000):
+    for size in (0, 1, 7, 8, 511, 512, 513, 4000):
         ids = rng.integers(0, 40, size)
         matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(ids, 6).to_bytes(), size)
         assert matrix.ids().tolist() == ids.tolist()
@@ -58,3 +60,24 @@ def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(docs, os.path.join(scratch, "files"))
     assert read_token_files(spark, os.path.join(scratch, "files")).collect() == []
+
+
+def test_questions_over_several_files(spark, scratch):
+    """Answers from the files equal those of a plain array; NULL and repeated ids keep their texts."""
+    rng = random.Random(8)
+    rows = [(i // 2 if i else None, " ".join(rng.choice(("one", "two", "three")) for _ in range(rng.randint(0, 40)))) for i in range(90)]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), f"{scratch}/files")
+    found = read_token_files(spark, f"{scratch}/files").collect()
+    assert sorted((r.doc_id is not None, r.doc_id or 0) for r in found) == sorted((i is not None, i or 0) for i, _ in rows)
+    size = sum(r.n_tokens for r in found)
+    ids = {r.place: r.token for r in tokens_at(spark, f"{scratch}/files", list(range(size + 5))).collect()}
+    assert sorted(ids) == list(range(size))
+    owner = {place: (r.doc_id, place - r.start) for r in found for place in range(r.start, r.start + r.n_tokens)}
+    for r in found:
+        own = np.array([ids[place] for place in range(r.start, r.start + r.n_tokens)], "<u4")
+        assert zlib.crc32(own.tobytes()) == r.ids_crc32
+    for token in {*ids.values(), 40_000}:
+        places = sorted(place for place, own in ids.items() if own == token)
+        assert count_token(spark, f"{scratch}/files", token) == len(places)
+        got = sorted((r.place, r.doc_id, r.place_in_document) for r in token_places(spark, f"{scratch}/files", token).collect())
+        assert got == [(place, *owner[place]) for place in places]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -85,7 +85,8 @@ class WordTokenizer:
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         whole = iter(self._tokenizer.encode_batch_fast([w[1:] for w in words if w[0] == " "], add_special_tokens=False))
         ids = [next(whole).ids if w[0] == " " else
-               [token.id for token in self._model.tokenize(w.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+               [token.id for token in self._model.tokenize(
+                   w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
                for w in words]
         return np.fromiter(chain.from_iterable(ids), np.int32), np.array([len(i) for i in ids], np.int64)
 
@@ -140,15 +141,63 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     ordered.mapInArrow(encode, SCHEMA).write.option("compression", "zstd").parquet(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document: doc_id, start (ids of all documents before it), n_tokens
-    and ids_crc32, the CRC-32 of its ids as little-endian unsigned 32-bit integers."""
+def _blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all files, with ``corpus_start``, the ids before each block in the whole corpus."""
     blocks = spark.read.schema(SCHEMA).parquet(folder)
     # One row per file, so a single task can add them up.
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("shard_start"))
+    return blocks.join(shards, "shard").withColumn("corpus_start", F.col("shard_start") + F.col("start")).drop("shard_start")
+
+
+def _asked(blocks: DataFrame, schema: str, answer: Callable[[WaveletMatrix, dict], list[tuple]]) -> DataFrame:
+    """Rows that ``answer`` reads from the matrix of each block."""
+    columns = [column.split()[0] for column in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
+                found = answer(WaveletMatrix.from_bytes(block["planes"], block["n_tokens"]), block)
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * len(columns),
+                                                 columns)
+
+    return blocks.mapInArrow(run, schema)
+
+
+def tokens_at(spark: SparkSession, folder: str, places: list[int]) -> DataFrame:
+    """The ids at these places of the corpus, counted from 0: place and token. Places beyond its end have no row."""
+    wanted = np.unique(np.array(places, dtype=np.int64))
 
+    def read(matrix: WaveletMatrix, block: dict) -> list[tuple]:
+        first, last = np.searchsorted(wanted, [block["corpus_start"], block["corpus_start"] + block["n_tokens"]])
+        return [(place, matrix.access(place - block["corpus_start"])) for place in wanted[first:last].tolist()]
+
+    return _asked(_blocks(spark, folder), "place long, token long", read)
+
+
+def count_token(spark: SparkSession, folder: str, token: int) -> int:
+    """How often an id occurs in the corpus."""
+    counts = _asked(spark.read.schema(SCHEMA).parquet(folder), "n long", lambda matrix, block: [(matrix.count(token),)])
+    return counts.agg(F.sum("n")).first()[0] or 0
+
+
+def token_places(spark: SparkSession, folder: str, token: int) -> DataFrame:
+    """Every occurrence of an id: doc_id, place in the corpus and place_in_document."""
+    def locate(matrix: WaveletMatrix, block: dict) -> list[tuple]:
+        ends = np.cumsum(block["sizes"])
+        places = [matrix.locate(token, number) for number in range(matrix.count(token))]
+        documents = np.searchsorted(ends, places, side="right").tolist()
+        return [(block["doc_ids"][d], block["corpus_start"] + place, place - int(ends[d]) + block["sizes"][d])
+                for place, d in zip(places, documents, strict=True)]
+
+    return _asked(_blocks(spark, folder), "doc_id long, place long, place_in_document long", locate)
+
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document: doc_id, start (ids of all documents before it), n_tokens
+    and ids_crc32, the CRC-32 of its ids as little-endian unsigned 32-bit integers."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -158,13 +207,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 starts = ends - block["sizes"]
                 checks = [zlib.crc32(ids[s:e]) for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block["shard"]] * len(ends), pa.int32()), pa.array(block["doc_ids"], pa.int64()),
-                     pa.array(starts + block["start"]), pa.array(block["sizes"], pa.int64()), pa.array(checks, pa.int64())],
-                    ["shard", "doc_id", "place", "n_tokens", "ids_crc32"])
+                    [pa.array(block["doc_ids"], pa.int64()), pa.array(starts + block["corpus_start"]),
+                     pa.array(block["sizes"], pa.int64()), pa.array(checks, pa.int64())],
+                    ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    documents = blocks.mapInArrow(decode, "shard int, doc_id long, place long, n_tokens long, ids_crc32 long")
-    return documents.join(shards, "shard").select(
-        "doc_id", (F.col("shard_start") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+    return _blocks(spark, folder).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, base: str) -> DataFrame:

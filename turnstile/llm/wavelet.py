@@ -8,15 +8,19 @@ select searches them. See Claude, Navarro and Ordóñez, "The wavelet matrix", 2
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 
 
+# Bytes of a plane between two counts.
+STEP = 64
+
+
 @dataclass(frozen=True)
 class WaveletMatrix:
     size: int
     planes: np.ndarray  # one row of packed bits per plane
+    counts: np.ndarray  # ones of each plane before every STEP bytes, and all of them
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
@@ -26,15 +30,21 @@ class WaveletMatrix:
             ones = (ids >> (bits - 1 - plane)) & 1 > 0
             planes[plane] = np.packbits(ones)
             ids = np.concatenate((ids[~ones], ids[ones]))
-        return cls(len(ids), planes)
+        padded = np.pad(np.bitwise_count(planes), ((0, 0), (0, -planes.shape[1] % STEP)))
+        sums = padded.reshape(bits, padded.shape[1] // STEP, STEP).sum(axis=2, dtype=np.uint32)
+        return cls(len(ids), planes, np.pad(np.cumsum(sums, axis=1, dtype=np.uint32), ((0, 0), (1, 0))))
 
     @classmethod
     def from_bytes(cls, data: bytes, size: int) -> WaveletMatrix:
+        """What :meth:`to_bytes` returned, for a matrix of this size. Nothing is unpacked or counted."""
         width = (size + 7) // 8
-        return cls(size, np.frombuffer(data, dtype=np.uint8).reshape(-1, width) if width else np.zeros((0, 0), np.uint8))
+        steps = -(-width // STEP) + 1
+        bits = len(data) // (width + 4 * steps)
+        return cls(size, np.frombuffer(data, np.uint8, bits * width).reshape(bits, width),
+                   np.frombuffer(data, "<u4", bits * steps, bits * width).reshape(bits, steps))
 
     def to_bytes(self) -> bytes:
-        return self.planes.tobytes()
+        return self.planes.tobytes() + self.counts.astype("<u4").tobytes()
 
     def ids(self) -> np.ndarray:
         """All ids in order, by undoing the sorts from the last plane up."""
@@ -48,21 +58,20 @@ class WaveletMatrix:
             values = before
         return values
 
-    @cached_property
-    def _ones(self) -> np.ndarray:
-        """Ones before each byte of each plane."""
-        counts = np.cumsum(np.bitwise_count(self.planes), axis=1, dtype=np.int64)
-        return np.hstack([np.zeros((len(self.planes), 1), np.int64), counts])
-
     def _rank(self, plane: int, place: int) -> int:
         """Ones of a plane before ``place``."""
         byte, rest = divmod(place, 8)
+        step = byte // STEP
         part = int(self.planes[plane, byte]) >> (8 - rest) if rest else 0
-        return int(self._ones[plane, byte]) + part.bit_count()
+        return (int(self.counts[plane, step]) + int(np.bitwise_count(self.planes[plane, step * STEP:byte]).sum(dtype=np.int64))
+                + part.bit_count())
+
+    def _zeros(self, plane: int) -> int:
+        return self.size - int(self.counts[plane, -1])
 
     def _descend(self, plane: int, place: int, one: int) -> int:
         ones = self._rank(plane, place)
-        return int(self.size - self._ones[plane, -1]) + ones if one else place - ones
+        return self._zeros(plane) + ones if one else place - ones
 
     def access(self, place: int) -> int:
         """The id at a place."""
@@ -97,12 +106,12 @@ class WaveletMatrix:
             raise IndexError(number)
         place = start + number
         for plane in range(len(self.planes) - 1, -1, -1):
-            ones, zeros = self._ones[plane], int(self.size - self._ones[plane, -1])
+            ones, zeros = self.counts[plane].astype(np.int64), self._zeros(plane)
             if place >= zeros:
                 wanted, before, bit = place - zeros, ones, 1
             else:
-                wanted, before, bit = place, np.arange(len(ones)) * 8 - ones, 0
-            byte = int(np.searchsorted(before, wanted, side="right")) - 1
-            same = np.flatnonzero(np.unpackbits(self.planes[plane, byte:byte + 1]) == bit)
-            place = 8 * byte + int(same[wanted - int(before[byte])])
+                wanted, before, bit = place, np.arange(len(ones)) * 8 * STEP - ones, 0
+            step = int(np.searchsorted(before[:-1], wanted, side="right")) - 1
+            same = np.flatnonzero(np.unpackbits(self.planes[plane, step * STEP:(step + 1) * STEP]) == bit)
+            place = 8 * STEP * step + int(same[wanted - int(before[step])])
         return place
