@@ -144,11 +144,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all files, with ``corpus_start``, the ids before each block in the whole corpus."""
     blocks = spark.read.schema(SCHEMA).parquet(folder)
-    # One row per file, so a single task can add them up.
+    # One row per file, so a single task can add them up, and every task can have them.
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("shard_start"))
-    return blocks.join(shards, "shard").withColumn("corpus_start", F.col("shard_start") + F.col("start")).drop("shard_start")
+    return blocks.join(F.broadcast(shards), "shard").withColumn("corpus_start", F.col("shard_start") + F.col("start")).drop("shard_start")
 
 
 def _asked(blocks: DataFrame, schema: str, answer: Callable[[WaveletMatrix, dict], list[tuple]]) -> DataFrame:

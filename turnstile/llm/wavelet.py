@@ -16,6 +16,11 @@ import numpy as np
 STEP = 64
 
 
+def _narrow(bits: int) -> type:
+    """The smaller the numbers, the faster they are sorted."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 @dataclass(frozen=True)
 class WaveletMatrix:
     size: int
@@ -26,10 +31,11 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         """From non-negative ids below 2**bits."""
         planes = np.zeros((bits, (len(ids) + 7) // 8), dtype=np.uint8)
+        ids = ids.astype(_narrow(bits))
         for plane in range(bits):
-            ones = (ids >> (bits - 1 - plane)) & 1 > 0
+            ones = (ids & ids.dtype.type(1 << (bits - 1 - plane))) != 0
             planes[plane] = np.packbits(ones)
-            ids = np.concatenate((ids[~ones], ids[ones]))
+            ids = ids[np.concatenate((np.flatnonzero(~ones), np.flatnonzero(ones)))]  # faster than with masks
         padded = np.pad(np.bitwise_count(planes), ((0, 0), (0, -planes.shape[1] % STEP)))
         sums = padded.reshape(bits, padded.shape[1] // STEP, STEP).sum(axis=2, dtype=np.uint32)
         return cls(len(ids), planes, np.pad(np.cumsum(sums, axis=1, dtype=np.uint32), ((0, 0), (1, 0))))
@@ -48,13 +54,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order, by undoing the sorts from the last plane up."""
-        values = np.zeros(self.size, dtype=np.uint32)
+        values = np.zeros(self.size, dtype=_narrow(len(self.planes)))
         for shift, plane in enumerate(self.planes[::-1]):
             ones = np.unpackbits(plane, count=self.size).view(bool)
             zeros = self.size - int(np.count_nonzero(ones))
             before = np.empty_like(values)
-            before[~ones] = values[:zeros]
-            before[ones] = values[zeros:] | np.uint32(1 << shift)
+            before[np.flatnonzero(~ones)] = values[:zeros]
+            before[np.flatnonzero(ones)] = values[zeros:] | values.dtype.type(1 << shift)
             values = before
         return values
 
