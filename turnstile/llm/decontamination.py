@@ -7,7 +7,7 @@ weigh more than the rest may be missing, so these lead to the places worth a
 look. Around them, the windows that hold enough of the item's shingles are
 fingerprinted with SimHash over their words. A fingerprint is cut into more
 blocks than the Hamming radius, so two fingerprints within the radius agree in
-at least one; an equality join on item and block finds them, and exact
+at least one; windows that do are compared with the item's fingerprint, and exact
 comparison of the shingles confirms them.
 """
 
@@ -112,32 +112,34 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
                       for size in sizes]) if len(sizes) > 1 else None
     found = (tokens.select("doc_id", F.posexplode(shingles("tokens", sizes[0])).alias("at", "shingle")) if runs is None
              else tokens.select("doc_id", F.inline(runs)))
-    # The words that a window with the shingle can start at or reach: nearly two items' length.
+    # A window with the shingle starts here at the earliest, and ends within two items' length.
     start = F.greatest(F.col("at") - F.col("n_words") + F.col("shingle_words"), F.lit(0)).alias("start")
-    places = found.join(rare, "shingle").select("doc_id", start, "item", "n_words").distinct()
+    upwards = Window.partitionBy("doc_id", "item").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(upwards) > F.col("n_words"), F.lit(True)).cast("int")
+    places = (found.join(rare, "shingle").select("doc_id", start, "item", "n_words").withColumn("apart", apart)
+              .withColumn("place", F.sum("apart").over(upwards)).groupBy("doc_id", "item", "n_words", "place")
+              .agg(F.min("start").alias("start"), (F.max("start") - F.min("start") + 2 * F.col("n_words")).alias("size")))
     # Stored, so that Spark knows their size before it plans the join, and shuffles the texts only if they are many.
-    grouped = stored(places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "item", "n_words")).alias("places")),
+    grouped = stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "item", "size")).alias("places")),
                      "benchmark-places")
     held = (docs.select("doc_id", "text").join(grouped, "doc_id")
             .select("doc_id", words(F.col("text")).alias("tokens"), "places"))
     near = held.select("doc_id", F.explode(F.expr(
-        "transform(places, p -> struct(p.start as start, p.item as item, slice(tokens, p.start + 1, 2 * p.n_words) as near))"
+        "transform(places, p -> struct(p.start as start, p.item as item, slice(tokens, p.start + 1, p.size) as near))"
     )).alias("p")).select("doc_id", "p.*")
 
     # A window can start at its first shingle of the item without losing any.
-    own = near.join(items.select("item", "n_words", "shingle_words", "runs", "weight"), "item").withColumn(
+    own = near.join(items.drop("tokens"), "item").withColumn(
         "letters", F.expr(f"transform({_runs('near', 'shingle_words')}, run -> if(array_contains(runs, run), length(run), 0))"))
     enough = F.expr(f"""filter(sequence(0, greatest(size(letters), 1) - 1), i -> letters[i] > 0 and aggregate(
         slice(letters, i + 1, n_words - shingle_words + 1), 0, (sum, own) -> sum + own) >= {similarity} * weight)""")
-    windows = (own.withColumn("i", F.explode(enough))
-               .select("doc_id", "item", (F.col("start") + F.col("i")).alias("start"), F.expr("slice(near, i + 1, n_words)").alias("held"))
-               .dropDuplicates(["doc_id", "item", "start"]).withColumn("window_bits", fingerprint("held")))
-
-    keys = items.select("item", "item_id", "n_words", "shingle_words", "runs", "weight", "fingerprint",
-                        F.explode(_blocks("fingerprint")).alias("block"))
-    candidates = (windows.withColumn("block", F.explode(_blocks("window_bits"))).join(keys, ["item", "block"])
-                  .filter(F.bit_count(F.col("window_bits").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
-                  .dropDuplicates(["doc_id", "item", "start"]))
+    windows = (own.withColumn("i", F.explode(enough)).drop("letters")
+               .select("*", (F.col("start") + F.col("i")).alias("first"), F.expr("slice(near, i + 1, n_words)").alias("held"))
+               .drop("near", "start").withColumnRenamed("first", "start")
+               # Exploded, since Spark would put a plain column's expression into each place that uses it.
+               .withColumn("window_bits", F.explode(F.array(fingerprint("held")))))
+    candidates = windows.filter(F.arrays_overlap(_blocks("window_bits"), _blocks("fingerprint"))
+                                & (F.bit_count(F.col("window_bits").bitwiseXOR(F.col("fingerprint"))) <= RADIUS))
     shared = F.expr(f"{_weight('array_intersect(runs, ' + _runs('held', 'shingle_words') + ')')} / weight")
     weighed = candidates.withColumn("similarity", shared).filter(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words"))
