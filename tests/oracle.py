@@ -6,6 +6,7 @@ import glob
 import math
 import os
 from collections import Counter
+from datetime import datetime
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
+    if isinstance(value, datetime):
+        return value.replace(tzinfo=None)  # both sides are in UTC
     return value
 
 
