@@ -42,6 +42,19 @@ def test_spans_equal_plain_patterns():
         fixed_spans(text)
 
 
+def test_report_equals_plain_patterns(spark):
+    """Each kind is counted wherever its spans stand among the others."""
+    rng = random.Random(5)
+    pieces = ["u@v.example", "10.0.0.1", "4111111111111111", "+1 (202) 555-0143", "words", "é", "300.1.1.1"]
+    texts = [None, "", *pieces, *(", ".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    report = span_report(docs).orderBy("doc_id").collect()
+    for got, text in zip(report, texts, strict=True):
+        spans = plain_spans(text or "")
+        digest = hashlib.sha256(",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans).encode()).hexdigest()
+        assert tuple(got)[1:6] == (*(sum(kind == k for _, kind, _ in spans) for k in range(4)), digest), text
+
+
 def test_context_reveals_identifiers(spark):
     rows = [(i, f"filler text my contact is user{i}@mail.example and so on", "x") for i in range(30)]
     rows += [(50, "once more my contact is QX-77812-B today", "x"), (51, "a part number QX-99999-B here", "x"),

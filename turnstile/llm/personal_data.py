@@ -218,7 +218,7 @@ def _listed(spans: str) -> Column:
 
 def span_report(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, the number of fixed spans of each kind, their digest, and all spans as text."""
-    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    counts = [F.expr(f"size(filter(fixed, s -> s.kind = {k}))").cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(KINDS[:-1])]
     return personal_data(docs).select("doc_id", *counts, F.sha2(_listed("fixed"), 256).alias("base_sha256"),
                                       _listed("spans").alias("spans"))
