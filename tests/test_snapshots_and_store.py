@@ -95,6 +95,24 @@ def test_count_that_moves_to_another_year(spark, scratch):
     assert after == files[2018]  # an untouched year keeps its files
 
 
+@pytest.mark.parametrize("most", [0, fact_store.BROADCAST_IDS])
+def test_only_repeated_counts_are_exchanged(spark, scratch, monkeypatch, capsys, most):
+    monkeypatch.setattr(fact_store, "BROADCAST_IDS", most)
+    days = [datetime(2021, 1, day) for day in (1, 2, 3)]
+    rows = [(i, 20190000, i, days[0]) for i in range(50)] + [(7, 20200000, 1, days[2]), (7, 20180000, 2, days[1]), (None, None, 3, days[0]), (None, None, 4, None)]
+    fact(spark, *rows).write.parquet(f"{scratch}/fact")
+    first, later = fact_store.first_and_later(spark.read.parquet(f"{scratch}/fact"))
+    assert sorted(r.total_entry_exit for r in later.collect()) == [1, 2, 3, 4, 7]
+    capsys.readouterr()
+    later.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    store = fact_store.FactStore(spark, f"{scratch}/store")
+    assert store.correct(first) == ["2019", "none"] and store.counts().count() == 51
+    assert store.correct(later) == ["2019", "2020", "none"]
+    found = {r.entry_exit_id: (r.period_year, r.total_entry_exit) for r in store.counts().collect()}
+    assert found == {i: (2019, i) for i in range(50)} | {7: (2020, 1), None: (None, 3)} and store.counts().count() == 51
+
+
 def test_update_stopped_before_its_commit_can_be_run_again(spark, scratch, monkeypatch):
     at = datetime(2021, 1, 1)
     store = fact_store.FactStore(spark, scratch)

@@ -11,9 +11,10 @@ an update that was stopped can simply be run again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import workspace
@@ -25,19 +26,45 @@ FACT = "fact_passenger_entry_exit"
 # Which of several rows of a count is right, NULL lowest: the latest, then the greatest values.
 _ORDER = ("created_at", "total_entry_exit", "station_id", "date_id", "estimated_entries", "estimated_exits", "record_type",
           "data_source")
+_YEAR_NAME = "coalesce(string(period_year), 'none')"
+
+# Up to this many ids are sent to every task, some 300 MB in memory, so that the rows joined with them stay where they are.
+BROADCAST_IDS = 4_000_000
+
+
+def _with_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``rows`` whose entry_exit_id is in the stored ``ids`` ("left_semi") or not ("left_anti"); NULL equals NULL."""
+    ids = ids.select(F.col("entry_exit_id").alias("wanted"))
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, F.col("entry_exit_id").eqNullSafe(F.col("wanted")), how)
+
+
+def _once_and_repeated(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose entry_exit_id comes once, and all others. Only ids are exchanged to tell them apart."""
+    ids = fact.groupBy("entry_exit_id").count().filter("count > 1").select("entry_exit_id")
+    repeated = workspace.stored(ids, "repeated-counts")
+    return _with_ids(fact, repeated, "left_anti"), _with_ids(fact, repeated, "left_semi")
+
+
+def _one_each(once: DataFrame, repeated: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    """One whole row per entry_exit_id, chosen by ``_ORDER`` where there are several."""
+    chosen = repeated.groupBy("entry_exit_id").agg(choose(F.struct(*_ORDER)).alias("chosen")).select("entry_exit_id", "chosen.*")
+    return once.select(*column_names(FACT)).unionByName(chosen)
 
 
 def latest_counts(fact: DataFrame) -> DataFrame:
-    """One whole row per entry_exit_id, the latest."""
-    latest = F.max(F.struct(*_ORDER)).alias("latest")
-    return fact.groupBy("entry_exit_id").agg(latest).select("entry_exit_id", "latest.*").select(*column_names(FACT))
+    """One whole row per entry_exit_id, the latest. ``fact`` is read more than once."""
+    return _one_each(*_once_and_repeated(fact), F.max)
 
 
 def first_and_later(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first delivered row of each count, and all rows as corrections; those that changed nothing do no harm."""
-    first = F.min(F.struct(*_ORDER)).alias("first")
-    rows = fact.groupBy("entry_exit_id").agg(first).select("entry_exit_id", "first.*")
-    return rows.select(*column_names(FACT)), fact
+    """The first delivered row of each count, and as corrections all rows of counts that have several.
+
+    The first rows among the corrections change nothing.
+    """
+    once, repeated = _once_and_repeated(fact)
+    return _one_each(once, repeated, F.min), repeated
 
 
 class FactStore:
@@ -73,37 +100,42 @@ class FactStore:
         finish raises ``FileExistsError`` and can be run again.
         """
         number, folders = self._current()
-        new = latest_counts(corrections)
-        stored = self._read(folders)
+        new = latest_counts(corrections).withColumn("period_year", F.expr("floor(date_id / 10000)").cast("long"))
+        if not folders:  # nothing to compare with or to keep
+            written = self._write(new)
+            if written:
+                self._log.commit(written, after=number)
+            return sorted(written)
+        new = workspace.stored(new, "new-counts")
         # Only corrected counts are compared, and only those that change are written.
+        old = _with_ids(self._read(folders), new, "left_semi").withColumn("stored", F.lit(True))
         same_id = F.col("old.entry_exit_id").eqNullSafe(F.col("new.entry_exit_id"))
         later = F.struct(*[F.col(f"new.{c}") for c in _ORDER]) > F.struct(*[F.col(f"old.{c}") for c in _ORDER])
         found = F.col("old.stored")
-        year = F.expr("floor(new.date_id / 10000)").cast("long")
         changes = workspace.stored(
-            new.alias("new").join(stored.withColumn("stored", F.lit(True)).alias("old"), same_id, "left").filter(found.isNull() | later)
-            .select("new.*", year.alias("period_year"), F.col("old.period_year").alias("old_year"), found.isNotNull().alias("known")),
-            "fact-corrections")
-        name = F.coalesce(F.col("year").cast("string"), F.lit("none"))
-        touched = (changes.select(F.col("period_year").alias("year"))
-                   .unionByName(changes.filter("known").select(F.col("old_year").alias("year")))
-                   .distinct().select(name.alias("year")))
+            new.alias("new").join(old.alias("old"), same_id, "left").filter(found.isNull() | later)
+            .select("new.*", F.col("old.period_year").alias("old_year"), found.isNotNull().alias("known")), "fact-corrections")
+        touched = (changes.select("period_year")
+                   .unionByName(changes.filter("known").select(F.col("old_year").alias("period_year")))
+                   .distinct().select(F.expr(_YEAR_NAME).alias("year")))
         years = sorted(row.year for row in touched.collect())
         if not years:
             return []
-        replaced = changes.select(F.col("entry_exit_id").alias("replaced"))
-        kept = self._read({y: folders[y] for y in years if y in folders}).join(
-            replaced, F.col("entry_exit_id").eqNullSafe(F.col("replaced")), "left_anti")
-        target = f"{self._folder}/data/{uuid.uuid4().hex}"
-        rows = (kept.unionByName(changes.drop("old_year", "known")).withColumnRenamed("period_year", "year")
-                .withColumn("part", name).drop("year"))
-        # Rebalancing spreads a large year over tasks and writes a small one as one file.
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(target)
-        written = {str(row.part) for row in self._spark.read.parquet(target).select("part").distinct().collect()}
+        kept = _with_ids(self._read({y: folders[y] for y in years if y in folders}), changes, "left_anti")
+        written = self._write(kept.unionByName(changes.drop("old_year", "known")))
         left = {y: path for y, path in folders.items() if y not in years}
-        self._log.commit({**left, **{y: f"{target}/part={y}" for y in years if y in written}}, after=number)
+        self._log.commit({**left, **written}, after=number)
         return years
 
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to fresh folders and return that of each year."""
+        target = f"{self._folder}/data/{uuid.uuid4().hex}"
+        # Rebalancing spreads a large year over tasks and writes a small one as one file.
+        (rows.withColumn("part", F.expr(_YEAR_NAME)).drop("period_year").hint("rebalance", "part")
+         .write.partitionBy("part").parquet(target))
+        parts = self._spark.read.schema(table_schema(FACT).add("part", "string")).parquet(target).select("part").distinct()
+        return {row.part: f"{target}/part={row.part}" for row in parts.collect()}
+
 
 CORRECTED_COUNTS_SQL = """
 SELECT entry_exit_id, date_id // 10000 AS period_year, station_id, date_id, total_entry_exit, estimated_entries,
