@@ -41,6 +41,16 @@ def test_ids_equal_library():
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_repeated_pieces_are_looked_up_once(monkeypatch):
+    words, library, asked = WordTokenizer(PATH), Tokenizer.from_file(PATH), []
+    placed = words._pieces.placed
+    monkeypatch.setattr(words._pieces, "placed", lambda listed, *rest: asked.extend(listed) or placed(listed, *rest))
+    texts = [" one two\tone ", "", "two  one", " \n", "one"] * 50
+    found = [ids.tolist() for ids in words.encode(texts)]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(filter(None, asked)) == [b"one", b"two"]
+
+
 def test_files_round_trip(spark, scratch):
     rng = random.Random(7)
     rows = [(i * 3, " ".join(rng.choice(("one", "Two", "three,")) for _ in range(rng.randint(0, 30))), i) for i in range(300)]

@@ -41,11 +41,14 @@ class PartEncoder:
 
     def joined(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and the number of ids of each."""
+        return self.placed(list(chain.from_iterable(texts)), slice(None), np.array([len(parts) for parts in texts], dtype=np.int64))
+
+    def placed(self, listed: list, places: np.ndarray | slice, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`joined` for texts whose parts, ``counts`` of them in each, are given by their places in ``listed``."""
         if len(self._numbers) > self._limit or self._characters > 16 * self._limit:
             self._clear()
         known = len(self._numbers)
-        counts = np.array([len(parts) for parts in texts], dtype=np.int64)
-        parts = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(texts)), np.int64, counts.sum())
+        parts = np.fromiter(map(self._numbers.__getitem__, listed), np.int64, len(listed))[places]
         if len(self._numbers) > known:
             new = list(islice(self._numbers, known, None))
             self._characters += sum(map(len, new))
@@ -55,5 +58,5 @@ class PartEncoder:
             self._ids = np.concatenate((self._ids, ids.astype(np.int32)))
         sizes = self._sizes[parts]
         ends = np.append(0, np.cumsum(sizes))
-        places = np.repeat(self._starts[parts] - ends[:-1], sizes) + np.arange(ends[-1])
-        return self._ids[places], np.diff(ends[np.append(0, np.cumsum(counts))])
+        found = np.repeat(self._starts[parts] - ends[:-1], sizes) + np.arange(ends[-1])
+        return self._ids[found], np.diff(ends[np.append(0, np.cumsum(counts))])

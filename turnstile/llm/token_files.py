@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -91,7 +92,13 @@ class WordTokenizer:
         return np.fromiter(chain.from_iterable(ids), np.int32), np.array([len(i) for i in ids], np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return self._pieces([text.encode("utf-8", "replace").split() for text in texts])
+        whole = pa.array([text.encode("utf-8", "replace") for text in texts], pa.large_binary()).cast(pa.large_string())
+        pieces = pc.ascii_split_whitespace(whole)
+        # Arrow finds the distinct pieces of the batch, so that only those are looked up one by one.
+        coded = pieces.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        ids, sizes = self._pieces.placed(distinct, coded.indices.to_numpy(), pc.list_value_length(pieces).to_numpy())
+        return np.split(ids, np.cumsum(sizes)[:-1])
 
 
 @lru_cache(maxsize=1)
