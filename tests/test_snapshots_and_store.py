@@ -113,6 +113,27 @@ def test_only_repeated_counts_are_exchanged(spark, scratch, monkeypatch, capsys,
     assert found == {i: (2019, i) for i in range(50)} | {7: (2020, 1), None: (None, 3)} and store.counts().count() == 51
 
 
+def test_corrections_are_computed_once_and_years_read_by_one_scan(spark, scratch, capsys):
+    old, new = datetime(2021, 1, 1), datetime(2022, 1, 1)
+    store = fact_store.FactStore(spark, scratch)
+    store.correct(fact(spark, (1, 20190000, 5, old), (2, 20200000, 6, old), (3, None, 7, old), (None, -1, 8, old)))
+    assert sorted((r.period_year or 0, r.total_entry_exit) for r in store.counts().collect()) == [(-1, 8), (0, 7), (2019, 5), (2020, 6)]
+    capsys.readouterr()
+    store.counts().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    rows = fact(spark, (1, 20190000, 8, new), (1, 20190000, 9, new), (2, 20200000, 1, None))
+    assert store.correct(spark.createDataFrame(rows.rdd.map(counted), rows.schema)) == ["2019"]
+    assert computed.value == 3
+    assert [r.total_entry_exit for r in store.counts().filter("period_year = 2019").collect()] == [9]
+    assert [r.total_entry_exit for r in store.counts().filter("period_year IS NULL").collect()] == [7]
+
+
 def test_update_stopped_before_its_commit_can_be_run_again(spark, scratch, monkeypatch):
     at = datetime(2021, 1, 1)
     store = fact_store.FactStore(spark, scratch)

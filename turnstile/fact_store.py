@@ -80,10 +80,14 @@ class FactStore:
         return (numbers[-1], self._log.read(numbers[-1])) if numbers else (0, {})
 
     def _read(self, folders: dict[str, str]) -> DataFrame:
+        """The rows of these years. One scan reads all years that were written together."""
+        together: dict[str, list[str]] = {}
+        for path in folders.values():
+            together.setdefault(path.rpartition("/")[0], []).append(path)
+        parts = [self._spark.read.schema(table_schema(FACT).add("part", "string")).option("basePath", target).parquet(*paths)
+                 .withColumn("period_year", F.expr("bigint(nullif(part, 'none'))")).drop("part")
+                 for target, paths in together.items()]
         schema = table_schema(FACT).add("period_year", "long")
-        parts = [self._spark.read.schema(table_schema(FACT)).parquet(path)
-                 .withColumn("period_year", F.lit(None if year == "none" else int(year)).cast("long"))
-                 for year, path in folders.items()]
         return reduce(DataFrame.unionByName, parts) if parts else self._spark.createDataFrame([], schema)
 
     def counts(self) -> DataFrame:
@@ -100,6 +104,9 @@ class FactStore:
         finish raises ``FileExistsError`` and can be run again.
         """
         number, folders = self._current()
+        if folders:
+            # They are read several times, so they are computed once. A first load, as large as the store, isn't copied.
+            corrections = workspace.stored(corrections.select(*column_names(FACT)), "delivered-counts")
         new = latest_counts(corrections).withColumn("period_year", F.expr("floor(date_id / 10000)").cast("long"))
         if not folders:  # nothing to compare with or to keep
             written = self._write(new)
@@ -133,8 +140,10 @@ class FactStore:
         # Rebalancing spreads a large year over tasks and writes a small one as one file.
         (rows.withColumn("part", F.expr(_YEAR_NAME)).drop("period_year").hint("rebalance", "part")
          .write.partitionBy("part").parquet(target))
-        parts = self._spark.read.schema(table_schema(FACT).add("part", "string")).parquet(target).select("part").distinct()
-        return {row.part: f"{target}/part={row.part}" for row in parts.collect()}
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+        files = path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in files.listStatus(path)]
+        return {name.removeprefix("part="): f"{target}/{name}" for name in names if name.startswith("part=")}
 
 
 CORRECTED_COUNTS_SQL = """
