Reconciliation of years: bring each station's periods together once

Symptom: station_year_reconciliation shuffled 131 MB for 0.09 GB of passenger counts.
Evidence: Counting distinct quarters and months copied each station's periods three times and exchanged the copies (64 MB), and their sums again (34 MB).
Fix: Once reduced to one row per station and period, the rows are exchanged by station, where sums and distinct months need no further exchange.
Effect: at 1 GB of input CPU 269 -> 185 s, shuffle 1.38 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 1250 -> 725 s, shuffle 8.72 -> 3.29 GB, spill 3.82 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 1342 -> 302 MB; with hot keys, at 1 GB of input CPU 218 -> 208 s, shuffle 1.23 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -135,10 +135,15 @@ def station_year_reconciliation(star: Star) -> DataFrame:
     def of(name: str, value: str) -> Column:
         return F.when((F.col("kind") == name) & F.col("total").isNotNull(), F.col(value))
 
-    return (_station_periods(star.fact).join(periods, "date_id").groupBy("station_id", "year")
+    def num_distinct(values: Column) -> Column:
+        # Unlike count_distinct, this doesn't copy each row per counted column and exchange the copies.
+        return F.size(F.collect_set(values)).cast("long")
+
+    # A station has at most one row per date_id by now, so even a busy one fits in a task, which adds up all its years.
+    return (_station_periods(star.fact).repartition("station_id").join(periods, "date_id").groupBy("station_id", "year")
             .agg(*[F.sum(of(name, "total")).alias(f"{name}_passengers") for name in ("annual", "quarterly", "monthly", "other")],
-                 F.count_distinct(of("quarterly", "quarter")).alias("num_quarters"),
-                 F.count_distinct(of("monthly", "month")).alias("num_months")))
+                 num_distinct(of("quarterly", "quarter")).alias("num_quarters"),
+                 num_distinct(of("monthly", "month")).alias("num_months")))
 
 
 def station_yearly_growth(star: Star) -> DataFrame:
