@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from datetime import date, datetime
 
@@ -92,6 +93,23 @@ def test_gap_over_the_end_of_a_year(spark):
     assert [tuple(r) for r in quality.missing_counts(tables).collect()] == [(1, "monthly", date(2020, 12, 1), date(2021, 1, 1), 2)]
 
 
+def test_gaps_with_repeated_periods_and_missing_values(spark):
+    months = [(1, 1), (2, 2), (20, 2), (20, 2), (3, 3), (4, 4), (5, 5), (5, 6), (6, None)]
+    dates = [{"date_id": d, "month": m or 1, "period_start": m and date(2020, m, 1)} for d, m in months]
+    counts = [(1, 1), (1, 2), (1, 20), (1, 20), (1, 4), (1, None), (2, 2), (2, 5), (2, 6), (None, 1), (None, 5), (3, 1), (3, 7)]
+    tables = star(spark, dim_date=[*dates, year(2018), year(2019), year(2020)], fact_passenger_entry_exit=[
+        {"station_id": s, "date_id": d, "total_entry_exit": 1} for s, d in [*counts, (1, 20180000), (1, 20200000)]])
+    assert sorted(tuple(r) for r in quality.missing_counts(tables).collect()) == [
+        (1, "annual", date(2019, 1, 1), date(2019, 1, 1), 1), (1, "monthly", date(2020, 3, 1), date(2020, 3, 1), 1),
+        (2, "monthly", date(2020, 3, 1), date(2020, 4, 1), 2)]
+
+
+def test_gaps_are_found_where_a_station_is(spark, capsys):
+    quality.missing_counts(read_star(spark, data_dir("sf0.001"))).explain()
+    exchanges = re.findall(r"hashpartitioning\((station_id.*?), \d+\)", capsys.readouterr().out)
+    assert sorted(re.sub(r"#\d+L?", "", keys) for keys in exchanges) == ["station_id", "station_id, date_id"]
+
+
 def test_unusual_only_beyond_the_factor(spark):
     counts = [(1, 100), (1, 1000), (1, 1001), (1, 10), (1, 9), (1, 100), (1, 2**62), (2, 5), (3, 1), (3, 2**40)]
     tables = star(spark, dim_date=[year(2020)], fact_passenger_entry_exit=[

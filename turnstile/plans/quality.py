Missing counts: exchange a station's periods once, before they get wider

Symptom: missing_counts shuffled 71 MB for 0.09 GB of passenger counts.
Evidence: After repeated counts were dropped (20 MB), the rows were joined with their neighbouring periods and exchanged twice in that wider form (27 and 24 MB).
Fix: The narrow rows are exchanged by station before the joins; ordering a station's periods then needs no exchange, and a repeated period is no gap, so it isn't removed again.
Effect: at 1 GB of input CPU 221 -> 188 s, shuffle 0.73 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 718 -> 575 s, shuffle 4.49 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 208 -> 166 s, shuffle 0.63 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -40,14 +40,15 @@ def missing_counts(star: Star) -> DataFrame:
     missing_from, missing_to (the starts of the first and last missing period)
     and num_periods.
     """
-    dates = _kinds(star.dim_date).filter("period_start IS NOT NULL").select("date_id", "period_kind", "period_start")
+    dates = _kinds(star.dim_date).filter("period_start IS NOT NULL").select("date_id", "period_kind", "period_start").distinct()
     calendar = Window.partitionBy("period_kind").orderBy("period_start")
     periods = (dates.select("period_kind", "period_start").distinct()
                .select("*", F.row_number().over(calendar).alias("number"), F.lag("period_start").over(calendar).alias("before"),
                        F.lead("period_start").over(calendar).alias("after")))
+    # Without repeats even a busy station fits in a task, which finds its periods and puts them in order.
     counted = (star.fact.filter("station_id IS NOT NULL AND total_entry_exit IS NOT NULL").select("station_id", "date_id").distinct()
-               .join(dates, "date_id").join(periods, ["period_kind", "period_start"])
-               .select("station_id", "period_kind", "number", "before", "after").distinct())
+               .repartition("station_id").join(dates, "date_id").join(periods, ["period_kind", "period_start"]))
+    # Several date_ids of a period repeat its number, which is no gap.
     station = Window.partitionBy("station_id", "period_kind").orderBy("number")
     return (counted.select("station_id", "period_kind", F.lag("after").over(station).alias("missing_from"),
                            F.col("before").alias("missing_to"),
